@@ -137,7 +137,7 @@ def eaches_per_unit(factors: DataFrame) -> DataFrame:
     frontier = best
     while True:
         cand = (
-            frontier.join(steps, [F.col("um_cd") == F.col("below"), *[frontier[c] == steps[c] for c in LINK]])
+            frontier.join(steps, [frontier["um_cd"] == steps["below"]] + [frontier[c] == steps[c] for c in LINK])
             .select(*[frontier[c] for c in LINK], F.col("above").alias("um_cd"), "base_um_cd",
                     (F.col("eaches") * F.col("q")).alias("eaches"), (F.col("steps") + 1).alias("steps"))
             .groupBy(*key)
@@ -181,7 +181,7 @@ def packaging_chain(factors: DataFrame) -> DataFrame:
     levels = [frontier]
     while True:
         step = _settle(
-            frontier.join(nxt, [*LINK, frontier["um_cd"] == nxt["from_um_cd"]])
+            frontier.join(nxt, [frontier[c] == nxt[c] for c in LINK] + [frontier["um_cd"] == nxt["from_um_cd"]])
             .where(~F.array_contains("visited", F.col("next_um_cd")))
             .select(*[frontier[c] for c in LINK], "base_um_cd", (F.col("level") + 1).alias("level"),
                     F.col("next_um_cd").alias("um_cd"), F.col("next_qty").alias("qty"),

@@ -39,8 +39,9 @@ def report_rows(
     case_sensitive: bool = False,
     location: DataFrame | None = None,
     items: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """All columns of the joined report before a layout is chosen."""
+    """All columns of the joined report before a layout is chosen; ``keep`` carries extra location columns."""
     loc_rows = location_catalog(t, scope, stock) if location is None else location
     item_rows = item_master_summary(t, scope) if items is None else items
     L = loc_rows.withColumn("_item_key", match_key("item_no", case_sensitive)).withColumn(
@@ -59,7 +60,7 @@ def report_rows(
         .join(V, "_vend_key")
     )
     return joined.select(
-        "pat_chrg_no", F.col("pat_chrg_no").alias("dept_src"), "item_no", "item_desc",
+        *keep, "pat_chrg_no", F.col("pat_chrg_no").alias("dept_src"), "item_no", "item_desc",
         F.col("pat_chrg_no").alias("hcpcs_src"), "vend_name", "vend_code", "vend_ctlg_no", "mfr_no",
         F.col("mfr_name_dim").alias("mfr_name"), "mfr_ctlg_no", "order_um_cd", "um_cd3", "to_qty2", "um_cd2",
         "to_qty1", "um_cd1", "um_cd", "price", "pat_chrg_price", "loc_name",

@@ -237,3 +237,24 @@ def charge_code_mismatch(current: DataFrame, t: Catalog) -> DataFrame:
     )
     return rows.select(*LOC, "item_id", "item_idb", "corp_id", F.col("pat_chrg_no").alias("loc_code"),
                        "corp_code", kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def stock_in_eaches(current: DataFrame, eaches: DataFrame) -> DataFrame:
+    """Current stock converted from the issue unit into base units of its vendor link's packaging.
+
+    One row per matching base unit; a row without a link or without a
+    conversion for its unit keeps one row with NULL base unit and quantity.
+    """
+    conv = eaches.select("item_vend_id", "item_vend_idb", "um_cd", "base_um_cd", "eaches")
+    return current.join(conv, ["item_vend_id", "item_vend_idb", "um_cd"], "left").select(
+        *LOC, "item_id", "item_idb", "um_cd", "qty", "base_um_cd", (F.col("qty") * F.col("eaches")).alias("qty_in_base")
+    )
+
+
+def item_stock_totals(in_eaches: DataFrame) -> DataFrame:
+    """Network-wide stock per item and base unit: locations holding it and total base quantity."""
+    return (
+        in_eaches.where(F.col("base_um_cd").isNotNull())
+        .groupBy("item_id", "item_idb", "base_um_cd")
+        .agg(F.countDistinct(*LOC).alias("locations"), F.sum("qty_in_base").alias("total_base_qty"))
+    )
