@@ -41,3 +41,24 @@ def bin_slot_conflicts(bins: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set("bin_loc")).alias("labels"))
         .where(F.col("rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the bin operators, used by the tests.
+BIN_LOCATIONS_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loc_id, loc_idb, item_id, item_idb, bin_loc_no
+      ORDER BY bin_loc DESC NULLS LAST, bin_type DESC NULLS LAST) AS rn
+    FROM sloc_item_bin WHERE bin_loc_no IN (0, 1, 2)) WHERE rn = 1)
+SELECT loc_id, loc_idb, item_id, item_idb,
+  max(CASE WHEN bin_loc_no = 0 THEN bin_loc END) AS bin_location_one,
+  max(CASE WHEN bin_loc_no = 1 THEN bin_loc END) AS bin_location_two,
+  max(CASE WHEN bin_loc_no = 2 THEN bin_loc END) AS bin_location_three,
+  CAST(arg_max(coalesce(bin_type, 0), bin_loc_no) AS INTEGER) AS bin_type
+FROM w GROUP BY loc_id, loc_idb, item_id, item_idb
+"""
+
+BIN_SLOT_CONFLICTS_SQL = """
+SELECT loc_id, loc_idb, item_id, item_idb, bin_loc_no, count(*) AS rows,
+  coalesce(list_sort(list_distinct(list(bin_loc) FILTER (WHERE bin_loc IS NOT NULL))), []) AS labels
+FROM sloc_item_bin GROUP BY ALL HAVING count(*) >= 2
+"""

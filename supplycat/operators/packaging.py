@@ -195,3 +195,70 @@ def packaging_chain(factors: DataFrame) -> DataFrame:
     for part in levels[1:]:
         out = out.unionByName(part)
     return out.select(*LINK, "base_um_cd", F.col("level").cast("int").alias("level"), "um_cd", "qty")
+
+
+# Reference SQL (DuckDB) for the packaging operators, used by the tests.
+BASE_UNITS_SQL = """
+SELECT DISTINCT f.item_vend_id, f.item_vend_idb, f.um_cd FROM item_vend_pkg_factor f
+WHERE f.um_cd = f.to_um_cd AND NOT EXISTS (
+  SELECT 1 FROM item_vend_pkg_factor g WHERE g.item_vend_id = f.item_vend_id AND g.item_vend_idb = f.item_vend_idb
+  AND g.to_um_cd = f.um_cd AND g.to_qty < 1)
+"""
+
+PACK_LEVEL_FACTORS_SQL = """
+SELECT item_vend_id, item_vend_idb, to_um_cd, min(to_qty) AS min_to_qty FROM item_vend_pkg_factor
+WHERE um_cd <> to_um_cd AND to_qty > 1 GROUP BY item_vend_id, item_vend_idb, to_um_cd
+"""
+
+PACKAGING_HIERARCHY_SQL = f"""
+WITH base AS ({BASE_UNITS_SQL}),
+m AS ({PACK_LEVEL_FACTORS_SQL}),
+lvl AS (
+  SELECT DISTINCT s.item_vend_id, s.item_vend_idb, s.to_um_cd AS below, s.um_cd AS above, s.to_qty
+  FROM item_vend_pkg_factor s JOIN m ON s.item_vend_id = m.item_vend_id AND s.item_vend_idb = m.item_vend_idb
+   AND s.to_um_cd = m.to_um_cd AND s.to_qty = m.min_to_qty
+  WHERE s.um_cd <> s.to_um_cd)
+SELECT DISTINCT b.item_vend_id, b.item_vend_idb, b.um_cd AS um_cd1, l2.to_qty AS to_qty1, l2.above AS um_cd2,
+       l3.to_qty AS to_qty2, l3.above AS um_cd3
+FROM base b
+LEFT JOIN lvl l2 ON l2.item_vend_id = b.item_vend_id AND l2.item_vend_idb = b.item_vend_idb AND l2.below = b.um_cd
+LEFT JOIN lvl l3 ON l3.item_vend_id = b.item_vend_id AND l3.item_vend_idb = b.item_vend_idb AND l3.below = l2.above
+"""
+
+PACKAGING_AMBIGUITIES_SQL = f"""
+SELECT item_vend_id, item_vend_idb, count(*) AS hierarchy_rows, count(DISTINCT um_cd1) AS base_units
+FROM ({PACKAGING_HIERARCHY_SQL}) GROUP BY item_vend_id, item_vend_idb HAVING count(*) >= 2
+"""
+
+MISSING_IDENTITY_FACTORS_SQL = """
+WITH u AS (SELECT DISTINCT item_vend_id, item_vend_idb, um_cd FROM item_vend_pkg),
+n AS (SELECT item_vend_id, item_vend_idb, count(*) AS packaged_units FROM u GROUP BY ALL)
+SELECT u.item_vend_id, u.item_vend_idb, u.um_cd, n.packaged_units FROM u JOIN n USING (item_vend_id, item_vend_idb)
+WHERE NOT EXISTS (SELECT 1 FROM item_vend_pkg_factor f WHERE f.item_vend_id = u.item_vend_id
+  AND f.item_vend_idb = u.item_vend_idb AND f.um_cd = u.um_cd AND f.to_um_cd = u.um_cd)
+"""
+
+PACKAGING_RECIPROCAL_ERRORS_SQL = """
+WITH r AS (SELECT DISTINCT item_vend_id, item_vend_idb, um_cd, to_um_cd, to_qty FROM item_vend_pkg_factor
+           WHERE to_qty IS NOT NULL AND um_cd <> to_um_cd)
+SELECT a.item_vend_id, a.item_vend_idb, a.um_cd, a.to_um_cd, a.to_qty, b.to_qty AS back_qty
+FROM r a JOIN r b ON a.item_vend_id = b.item_vend_id AND a.item_vend_idb = b.item_vend_idb
+ AND b.um_cd = a.to_um_cd AND b.to_um_cd = a.um_cd
+WHERE a.um_cd < a.to_um_cd AND abs(a.to_qty * b.to_qty - 1) > 1e-6
+"""
+
+EACHES_PER_UNIT_SQL = f"""
+WITH RECURSIVE steps AS (
+  SELECT DISTINCT item_vend_id, item_vend_idb, um_cd AS above, to_um_cd AS below, to_qty AS q
+  FROM item_vend_pkg_factor WHERE um_cd <> to_um_cd AND to_qty > 1),
+chains(item_vend_id, item_vend_idb, um_cd, base_um_cd, eaches, steps) AS (
+  SELECT item_vend_id, item_vend_idb, um_cd, um_cd, 1.0::DOUBLE, 0 FROM ({BASE_UNITS_SQL})
+  UNION
+  SELECT c.item_vend_id, c.item_vend_idb, s.above, c.base_um_cd, c.eaches * s.q, c.steps + 1
+  FROM chains c JOIN steps s ON s.item_vend_id = c.item_vend_id AND s.item_vend_idb = c.item_vend_idb
+   AND s.below = c.um_cd
+  WHERE c.steps < 12)
+SELECT item_vend_id, item_vend_idb, um_cd, base_um_cd, eaches, CAST(steps AS INTEGER) AS steps FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_vend_id, item_vend_idb, um_cd, base_um_cd
+                               ORDER BY eaches, steps) AS rn FROM chains) WHERE rn = 1
+"""

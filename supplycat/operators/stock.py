@@ -6,7 +6,9 @@ greatest ``upd_ts``; equal times are broken by ``STOCK_TIE_ORDER`` (greatest
 wins, NULL lowest, text by code point). Picking the winner is one grouped
 ``max`` over a struct, which Spark pre-aggregates on the map side, so a pair's
 versions never need to meet in one task before the shuffle and exact repeats
-collapse early. The result does not depend on row order.
+collapse early. Versions equal in every ranked column but differing in
+``item_vend_idb`` or ``sub_acct_idb`` are ordered by those two as well, so
+the result never depends on row order.
 """
 
 from __future__ import annotations
@@ -76,3 +78,32 @@ def stock_routing(stock: DataFrame) -> DataFrame:
     return stock.select(
         "loc_id", "loc_idb", "item_id", "item_idb", "stat", "item_vend_id", "upd_ts", route().alias("route")
     )
+
+
+# Reference SQL (DuckDB) for the stock versions, used by the tests.
+_VERSION_ORDER_SQL = (
+    "upd_ts DESC, stat DESC NULLS LAST, qty DESC NULLS LAST, pat_chrg_price DESC NULLS LAST, "
+    "item_vend_id DESC NULLS LAST, sub_acct_id DESC NULLS LAST, um_cd DESC NULLS LAST, "
+    "pat_chrg_no DESC NULLS LAST, reuse_ind DESC NULLS LAST, consign_ind DESC NULLS LAST, "
+    "item_vend_idb DESC NULLS LAST, sub_acct_idb DESC NULLS LAST"
+)
+
+
+def latest_versions_sql(source: str) -> str:
+    return (
+        "SELECT loc_id, loc_idb, item_id, item_idb, item_vend_id, item_vend_idb, sub_acct_id, sub_acct_idb, "
+        "um_cd, qty, stat, pat_chrg_no, pat_chrg_price, reuse_ind, consign_ind, upd_ts FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY loc_id, loc_idb, item_id, item_idb ORDER BY {_VERSION_ORDER_SQL}) AS _rn "
+        f"FROM {source}) WHERE _rn = 1"
+    )
+
+
+STOCK_CURRENT_SQL = latest_versions_sql("sloc_item")
+STOCK_AS_OF_SQL = latest_versions_sql(
+    "(SELECT * FROM sloc_item WHERE upd_ts <= TIMESTAMPTZ '2026-07-01 00:00:00+00')"
+)
+ROUTE_SQL = (
+    "CASE WHEN stat = 1 OR (stat = 2 AND item_vend_id IS NOT NULL) THEN 'assigned' "
+    "WHEN stat IN (2, 3) AND item_vend_id IS NULL THEN 'unassigned' ELSE 'dropped' END"
+)
+STOCK_ROUTING_SQL = f"SELECT loc_id, loc_idb, item_id, item_idb, stat, item_vend_id, upd_ts, {ROUTE_SQL} AS route FROM sloc_item"

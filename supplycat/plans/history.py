@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplycat.operators.stock import stock_as_of, version_order_columns
-from supplycat.plans.reports import BILLING_COLUMNS, charge_report_billing
+from supplycat.operators.stock import latest_versions_sql, stock_as_of, version_order_columns
+from supplycat.plans.reports import BILLING_COLUMNS, charge_report_billing, report_sql
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.sources.tables import Catalog
@@ -56,3 +56,35 @@ def billing_report_delta(
     return counts.where(F.col("na") != F.col("nb")).select(
         change.alias("change"), F.abs(F.col("nb") - F.col("na")).cast("bigint").alias("copies"), *BILLING_COLUMNS
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+CHARGE_PRICE_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM sloc_item),
+o AS (
+  SELECT loc_id, loc_idb, item_id, item_idb, upd_ts, pat_chrg_price,
+    lag(upd_ts) OVER w AS prev_ts, lag(pat_chrg_price) OVER w AS old_price, row_number() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY loc_id, loc_idb, item_id, item_idb ORDER BY upd_ts, stat NULLS FIRST,
+    qty NULLS FIRST, pat_chrg_price NULLS FIRST, item_vend_id NULLS FIRST, sub_acct_id NULLS FIRST,
+    um_cd NULLS FIRST, pat_chrg_no NULLS FIRST, reuse_ind NULLS FIRST, consign_ind NULLS FIRST,
+    item_vend_idb NULLS FIRST, sub_acct_idb NULLS FIRST))
+SELECT loc_id, loc_idb, item_id, item_idb, prev_ts, upd_ts, old_price, pat_chrg_price AS new_price
+FROM o WHERE rn > 1 AND old_price IS DISTINCT FROM pat_chrg_price
+"""
+
+
+def _as_of_sql(ts: str) -> str:
+    return f"({latest_versions_sql(f'(SELECT * FROM sloc_item WHERE upd_ts <= TIMESTAMPTZ {ts!r})')})"
+
+
+_BILLING_SQL_COLUMNS = ", ".join(BILLING_COLUMNS)
+BILLING_REPORT_DELTA_SQL = f"""
+WITH a AS (SELECT {_BILLING_SQL_COLUMNS}, 1 AS side FROM ({report_sql(_as_of_sql('2026-06-01 00:00:00+00'))})
+           UNION ALL
+           SELECT {_BILLING_SQL_COLUMNS}, 2 AS side FROM ({report_sql(_as_of_sql('2026-07-01 00:00:00+00'))})),
+g AS (SELECT {_BILLING_SQL_COLUMNS}, count(*) FILTER (WHERE side = 1) AS na, count(*) FILTER (WHERE side = 2) AS nb
+      FROM a GROUP BY ALL)
+SELECT CASE WHEN nb > na THEN 'added' ELSE 'removed' END AS change, CAST(abs(nb - na) AS BIGINT) AS copies,
+  {_BILLING_SQL_COLUMNS}
+FROM g WHERE na <> nb
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycat.operators.filters import chargeable_filter, corp_filter, imported_filter, status_filter, where_all
-from supplycat.operators.packaging import packaging_hierarchy
+from supplycat.operators.packaging import PACKAGING_HIERARCHY_SQL, packaging_hierarchy
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.sources.tables import Catalog
 
@@ -104,3 +104,47 @@ def item_master_hidden_prices(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataF
         F.lit(None).cast(money).alias("p2"), "ctlg2",
         F.lit(None).cast(money).alias("p3"), "ctlg3",
     )
+
+
+# Reference SQL (DuckDB) for the item master with the default scope, used by the tests.
+def item_candidates_sql(charge: str = "") -> str:
+    return f"""
+WITH hier AS ({PACKAGING_HIERARCHY_SQL})
+SELECT i.item_id, i.item_idb, i.item_no, i.descr AS item_descr, i.latex_ind, iv.item_vend_id, iv.item_vend_idb,
+  iv.corp_id, iv.corp_idb, v.name, v.vend_id, v.vend_idb, p.ctlg_no AS vend_ctlg_no, i.ctlg_no AS mfr_ctlg_no,
+  i.comdty_cd, i.hazard_cd AS harzd_cd, m.name AS mfr_name, m.mfr_id, m.mfr_idb, iv.order_um_cd,
+  i.stat AS item_stat, iv.contract_id, a.pat_chrg_no, i.ndc, i.generic_cd, i.therapeutic_cd, i.generic_stat,
+  a.pat_chrg_price, h.um_cd1, h.to_qty1, h.um_cd2, h.to_qty2, h.um_cd3
+FROM item i
+JOIN item_vend iv ON iv.item_id = i.item_id AND iv.item_idb = i.item_idb AND iv.seq_no = 1
+  AND iv.corp_id IN (1000) AND iv.corp_idb = 1
+JOIN vend v ON v.vend_id = iv.vend_id AND v.vend_idb = iv.vend_idb
+JOIN item_vend_pkg p ON p.item_vend_id = iv.item_vend_id AND p.item_vend_idb = iv.item_vend_idb
+JOIN item_corp_acct a ON a.item_id = i.item_id AND a.item_idb = i.item_idb AND a.corp_id = iv.corp_id
+  AND a.corp_idb = iv.corp_idb
+JOIN mfr m ON m.mfr_id = i.mfr_id AND m.mfr_idb = i.mfr_idb
+JOIN hier h ON h.item_vend_id = iv.item_vend_id AND h.item_vend_idb = iv.item_vend_idb AND h.um_cd1 = p.um_cd
+WHERE i.import_status = 0 AND i.stat IN (1, 2) {charge}
+"""
+
+
+_SUMMARY_SQL_COLUMNS = ", ".join(SUMMARY_COLUMNS)
+_DETAIL_SQL_COLUMNS = ", ".join(DETAIL_COLUMNS)
+ITEM_MASTER_SUMMARY_SQL = f"SELECT DISTINCT {_SUMMARY_SQL_COLUMNS} FROM ({item_candidates_sql()})"
+ITEM_MASTER_CHARGEABLE_SQL = (
+    f"SELECT DISTINCT {_SUMMARY_SQL_COLUMNS} FROM "
+    f"({item_candidates_sql(chr(10) + '  AND length(rtrim(a.pat_chrg_no, chr(32))) > 0')})"
+)
+UNCHARGED_ITEMS_SQL = (
+    f"SELECT DISTINCT {_SUMMARY_SQL_COLUMNS} FROM "
+    f"({item_candidates_sql(chr(10) + '  AND (a.pat_chrg_no IS NULL OR length(rtrim(a.pat_chrg_no, chr(32))) = 0)')})"
+)
+ITEM_DETAIL_SQL = f"SELECT DISTINCT {_DETAIL_SQL_COLUMNS} FROM ({item_candidates_sql()})"
+ITEM_MASTER_HIDDEN_PRICES_SQL = f"""
+SELECT d.*, NULL::DECIMAL(19,4) AS p1, k1.ctlg_no AS ctlg1, NULL::DECIMAL(19,4) AS p2, k2.ctlg_no AS ctlg2,
+  NULL::DECIMAL(19,4) AS p3, k3.ctlg_no AS ctlg3
+FROM ({ITEM_DETAIL_SQL}) d
+LEFT JOIN item_vend_pkg k1 ON k1.item_vend_id = d.item_vend_id AND k1.um_cd = d.um_cd1
+LEFT JOIN item_vend_pkg k2 ON k2.item_vend_id = d.item_vend_id AND k2.um_cd = d.um_cd2
+LEFT JOIN item_vend_pkg k3 ON k3.item_vend_id = d.item_vend_id AND k3.um_cd = d.um_cd3
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycat.functions.text import has_text
-from supplycat.operators.bins import bin_locations
+from supplycat.operators.bins import BIN_LOCATIONS_SQL, bin_locations
 from supplycat.operators.filters import imported_filter, location_filter, status_filter, where_all, corp_filter
 from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_UNASSIGNED, route
 from supplycat.scope import DEFAULT_SCOPE, Scope
@@ -157,3 +157,59 @@ def location_detail(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFrame |
     rows = catalog_rows(t, scope, stock)
     bins = bin_locations(t.sloc_item_bin)
     return rows.join(bins, ["loc_id", "loc_idb", "item_id", "item_idb"], "left").select(*DETAIL_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the location catalog with the default scope, used by the tests.
+def catalog_rows_sql(stock: str = "sloc_item") -> str:
+    return f"""
+WITH s AS (
+  SELECT s.*, l.corp_id AS loc_corp_id, l.corp_idb AS loc_corp_idb, l.name AS loc_name, l.loc_type
+  FROM {stock} s JOIN loc l ON s.loc_id = l.loc_id AND s.loc_idb = l.loc_idb
+  WHERE l.corp_id IN (1000) AND l.corp_idb = 1 AND l.loc_id IN (100, 101, 102, 103, 104, 105, 106)
+    AND l.loc_idb = 1 AND s.stat IN (1, 2)),
+b AS (
+  SELECT s.*, i.item_no, i.descr AS item_desc, i.ctlg_no AS item_ctlg_no, i.comdty_cd, i.hazard_cd, i.latex_ind,
+         i.ndc, i.generic_cd, i.therapeutic_cd, i.generic_stat, m.name AS mfr_name, a.acct_fmt AS gl_no
+  FROM s JOIN item i ON i.item_id = s.item_id AND i.item_idb = s.item_idb AND coalesce(i.import_status, 0) = 0
+  JOIN mfr m ON m.mfr_id = i.mfr_id AND m.mfr_idb = i.mfr_idb
+  JOIN sub_acct a ON a.sub_acct_id = s.sub_acct_id AND a.sub_acct_idb = s.sub_acct_idb),
+asg AS (
+  SELECT b.*, lp.price, v.name AS vend_name, p.ctlg_no AS vend_ctlg_no
+  FROM b JOIN item_vend iv ON iv.item_vend_id = b.item_vend_id AND iv.item_vend_idb = b.item_vend_idb
+    AND iv.item_id = b.item_id AND iv.item_idb = b.item_idb AND iv.seq_no = 1
+    AND iv.corp_id = b.loc_corp_id AND iv.corp_idb = b.loc_corp_idb
+  JOIN vend v ON v.vend_id = iv.vend_id AND v.vend_idb = iv.vend_idb
+  JOIN item_vend_pkg p ON p.item_vend_id = iv.item_vend_id AND p.item_vend_idb = iv.item_vend_idb AND p.um_cd = b.um_cd
+  LEFT JOIN layer_price lp ON lp.loc_id = b.loc_id AND lp.item_id = b.item_id
+  WHERE b.stat = 1 OR (b.stat = 2 AND b.item_vend_id IS NOT NULL)),
+una AS (
+  SELECT b.*, 0.0::DOUBLE AS price, v.name AS vend_name, NULL::VARCHAR AS vend_ctlg_no
+  FROM b JOIN item_vend iv ON iv.item_id = b.item_id AND iv.item_idb = b.item_idb AND iv.seq_no = 1
+    AND iv.corp_id = b.loc_corp_id AND iv.corp_idb = b.loc_corp_idb
+  JOIN vend v ON v.vend_id = iv.vend_id AND v.vend_idb = iv.vend_idb
+  WHERE b.stat IN (2, 3) AND b.item_vend_id IS NULL)
+SELECT * FROM asg UNION ALL BY NAME SELECT * FROM una
+"""
+
+
+def location_catalog_sql(stock: str = "sloc_item") -> str:
+    return f"""
+SELECT item_no, item_desc, um_cd, mfr_name, price, stat AS sloc_stat, vend_name, vend_ctlg_no, pat_chrg_no,
+       pat_chrg_price, loc_name
+FROM ({catalog_rows_sql(stock)}) WHERE length(rtrim(pat_chrg_no, ' ')) > 0
+"""
+
+
+LOCATION_CATALOG_SQL = location_catalog_sql()
+
+LOCATION_DETAIL_SQL = f"""
+WITH r AS ({catalog_rows_sql()}),
+bins AS ({BIN_LOCATIONS_SQL})
+SELECT r.item_id, r.item_idb, r.item_no, r.item_desc, r.loc_corp_id AS corp_id, r.loc_corp_idb AS corp_idb, r.loc_id,
+  r.loc_idb, r.comdty_cd, r.hazard_cd, r.um_cd, r.qty, r.mfr_name, r.item_ctlg_no, r.loc_name, r.price, bins.bin_type,
+  bins.bin_location_one, bins.bin_location_two, bins.bin_location_three, r.stat AS sloc_stat, r.loc_type,
+  r.vend_name, r.vend_ctlg_no, r.pat_chrg_no, r.pat_chrg_price, r.latex_ind, r.reuse_ind AS reusable,
+  r.consign_ind AS consignment, r.gl_no, r.ndc, r.generic_cd, r.therapeutic_cd, r.generic_stat
+FROM r LEFT JOIN bins ON bins.loc_id = r.loc_id AND bins.loc_idb = r.loc_idb AND bins.item_id = r.item_id
+  AND bins.item_idb = r.item_idb
+"""

@@ -139,3 +139,40 @@ def similar_item_descriptions(t: Catalog, num: int = 4, den: int = 5) -> DataFra
         .where(F.col("inter") * den >= union * num)
         .select("tenant", "mfr_id", "item_id_a", "item_id_b", (F.col("inter") / union).alias("similarity"))
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+CROSS_TENANT_ITEM_MATCHES_SQL = """
+WITH it AS (SELECT DISTINCT item_id, item_idb, lower(rtrim(item_no, ' ')) AS k, ndc FROM item),
+p AS (
+  SELECT a.item_id AS item_id_1, b.item_id AS item_id_2, max(a.k = b.k) AS no_hit,
+    max(coalesce(a.ndc = b.ndc, false)) AS ndc_hit
+  FROM it a JOIN it b ON a.item_idb = 1 AND b.item_idb = 2 AND (a.k = b.k OR a.ndc = b.ndc) GROUP BY ALL)
+SELECT item_id_1, item_id_2, CASE WHEN no_hit AND ndc_hit THEN 'both' WHEN no_hit THEN 'item_no' ELSE 'ndc' END AS how
+FROM p
+"""
+
+ITEM_EQUIVALENCE_GROUPS_SQL = """
+WITH RECURSIVE it AS (SELECT DISTINCT item_id, item_idb, lower(rtrim(item_no, ' ')) AS k, ndc FROM item),
+e AS (SELECT DISTINCT a.item_idb AS ab, a.item_id AS a, b.item_idb AS bb, b.item_id AS b
+      FROM it a JOIN it b ON a.k = b.k OR a.ndc = b.ndc),
+r(ab, a, bb, b) AS (SELECT ab, a, bb, b FROM e
+      UNION SELECT r.ab, r.a, e.bb, e.b FROM r JOIN e ON e.ab = r.bb AND e.a = r.b),
+g AS (SELECT ab AS item_idb, a AS item_id, min((bb, b)) AS grp, count(*) AS size FROM r GROUP BY ALL)
+SELECT item_id, item_idb, grp[2] AS group_item_id, grp[1] AS group_item_idb, size FROM g WHERE size >= 2
+"""
+
+SIMILAR_ITEM_DESCRIPTIONS_SQL = """
+WITH it AS (
+  SELECT item_id, item_idb AS tenant, mfr_id, mfr_idb,
+    list_distinct(list_filter(regexp_split_to_array(upper(descr), '[^\\p{L}\\p{N}]+'), lambda x: length(x) > 0)) AS w
+  FROM (SELECT DISTINCT item_id, item_idb, descr, mfr_id, mfr_idb FROM item)
+  WHERE descr IS NOT NULL AND mfr_id IS NOT NULL AND mfr_idb IS NOT NULL),
+p AS (
+  SELECT a.tenant, a.mfr_id, a.item_id AS item_id_a, b.item_id AS item_id_b,
+    len(list_intersect(a.w, b.w)) AS i, len(a.w) + len(b.w) - len(list_intersect(a.w, b.w)) AS u
+  FROM it a JOIN it b ON a.tenant = b.tenant AND a.mfr_id = b.mfr_id AND a.mfr_idb = b.mfr_idb
+   AND a.item_id < b.item_id
+  WHERE len(a.w) > 0 AND len(b.w) > 0)
+SELECT tenant, mfr_id, item_id_a, item_id_b, i / u AS similarity FROM p WHERE 5 * i >= 4 * u
+"""

@@ -235,3 +235,99 @@ def dirty_text_fields(t: Catalog) -> DataFrame:
         )
         parts.append(stacked.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "p.problem", "p.rows"))
     return _union_all(parts).where(F.col("rows") > 0)
+
+
+# Reference SQL (DuckDB) for the quality checks, used by the tests.
+_WS = r"[\x09-\x0D\x{85}\p{Z}]"
+def _trim_ws_sql(c: str) -> str:
+    return "regexp_replace(regexp_replace(" + c + ", '^" + _WS + "+', ''), '" + _WS + "+$', '')"
+
+
+CHARGE_CODE_PARTS_SQL = f"""
+SELECT pat_chrg_no, substr({_trim_ws_sql('pat_chrg_no')}, 1, 5) AS department,
+  {_trim_ws_sql("CASE WHEN length(pat_chrg_no) >= 20 THEN substr(pat_chrg_no, 16, 5) ELSE pat_chrg_no END")} AS hcpcs
+FROM (SELECT pat_chrg_no FROM sloc_item UNION SELECT pat_chrg_no FROM item_corp_acct) WHERE pat_chrg_no IS NOT NULL
+"""
+
+_PROBLEM_SQL = f"""CASE WHEN pat_chrg_no IS NULL OR length({_trim_ws_sql('pat_chrg_no')}) = 0 THEN 'missing'
+  WHEN regexp_full_match(rtrim(pat_chrg_no, ' '), '[0-9]{{5}}_[0-9]{{8}}_[A-Z0-9]{{5}}') THEN NULL
+  WHEN regexp_full_match(rtrim(pat_chrg_no, ' '), '[0-9]{{5}}_[0-9]{{8}}') THEN 'no_hcpcs' ELSE 'malformed' END"""
+
+INVALID_CHARGE_CODES_SQL = f"""
+SELECT * FROM (
+  SELECT 'stock' AS source, loc_id, loc_idb, NULL::BIGINT AS corp_id, NULL::INTEGER AS corp_idb, item_id, item_idb,
+    pat_chrg_no, {_PROBLEM_SQL} AS problem FROM sloc_item
+  UNION ALL
+  SELECT 'corporate', NULL::BIGINT, NULL::INTEGER, corp_id, corp_idb, item_id, item_idb, pat_chrg_no, {_PROBLEM_SQL}
+  FROM item_corp_acct) WHERE problem IS NOT NULL
+"""
+
+CHARGE_CODE_COLLISIONS_SQL = """
+WITH u AS (
+  SELECT DISTINCT item_idb AS tenant, upper(rtrim(pat_chrg_no, ' ')) AS code_key, item_id, item_idb FROM (
+    SELECT item_id, item_idb, pat_chrg_no FROM sloc_item UNION ALL SELECT item_id, item_idb, pat_chrg_no FROM item_corp_acct)
+  WHERE length(rtrim(pat_chrg_no, ' ')) > 0)
+SELECT tenant, code_key, count(*) AS items, list_sort(list_distinct(list(item_id))) AS item_ids
+FROM u GROUP BY tenant, code_key HAVING count(*) >= 2
+"""
+
+SHARED_VENDOR_NAMES_SQL = """
+SELECT lower(rtrim(name, ' ')) AS name_key, count(*) AS rows, count(DISTINCT vend_idb) AS tenants,
+  count(DISTINCT vend_code) AS codes
+FROM vend WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+SHARED_MANUFACTURER_NAMES_SQL = """
+SELECT lower(rtrim(name, ' ')) AS name_key, count(*) AS rows, count(DISTINCT mfr_idb) AS tenants,
+  count(DISTINCT mfr_no) AS codes
+FROM mfr WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+def _orphan_sql(relation: str, src: str, cols: tuple, dst: str, keys: tuple) -> str:
+    null = " OR ".join(f"s.{c} IS NULL" for c in cols)
+    match = " AND ".join(f"d.{k} = s.{c}" for c, k in zip(cols, keys))
+    return (
+        f"SELECT '{relation}' AS relation, "
+        f"count(*) FILTER (WHERE NOT ({null}) AND NOT EXISTS (SELECT 1 FROM {dst} d WHERE {match})) AS rows, "
+        f"count(*) FILTER (WHERE {null}) AS null_refs FROM {src} s"
+    )
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in REFERENCES)
+
+NDC_CHECK_SQL = """
+SELECT DISTINCT item_id, item_idb, ndc,
+  CASE WHEN regexp_full_match(ndc, '[0-9]+') THEN 'length' ELSE 'non_digit' END AS problem
+FROM item WHERE ndc IS NOT NULL AND NOT regexp_full_match(ndc, '[0-9]{11}')
+"""
+
+UNIT_CODE_ANOMALIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{source}' AS source, {col} AS um_cd, count(*) AS rows FROM {table} "
+    f"WHERE {col} IS NOT NULL AND (length({col}) <> 8 OR NOT regexp_matches({col}, '[A-Z]{{2}}$')) GROUP BY {col}"
+    for source, table, col in UNIT_SOURCES
+)
+
+VENDOR_CATALOG_NUMBER_CONFLICTS_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT iv.vend_id, iv.vend_idb, upper({_trim_ws_sql('p.ctlg_no')}) AS ctlg_key, iv.item_id, iv.item_idb
+  FROM item_vend_pkg p JOIN item_vend iv ON iv.item_vend_id = p.item_vend_id AND iv.item_vend_idb = p.item_vend_idb
+  WHERE length({_trim_ws_sql('p.ctlg_no')}) > 0)
+SELECT vend_id, vend_idb, ctlg_key, count(*) AS items, list_sort(list_distinct(list(item_id))) AS item_ids
+FROM u GROUP BY ALL HAVING count(*) >= 2
+"""
+
+PRIMARY_VENDOR_CONFLICTS_SQL = """
+SELECT item_id, item_idb, corp_id, corp_idb, count(*) AS links, count(*) FILTER (WHERE seq_no = 1) AS primaries
+FROM item_vend GROUP BY ALL HAVING count(*) FILTER (WHERE seq_no = 1) <> 1
+"""
+
+DIRTY_TEXT_FIELDS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, problem, rows FROM (UNPIVOT (SELECT "
+    f"count(*) FILTER (WHERE regexp_matches({col}, '^{_WS}|{_WS}$')) AS edge_space, "
+    f"count(*) FILTER (WHERE regexp_matches({col}, '[\\r\\n]')) AS line_break, "
+    f"count(*) FILTER (WHERE regexp_matches({col}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F]')) AS control, "
+    f"count(*) FILTER (WHERE regexp_matches({col}, '[\\x{{10000}}-\\x{{10FFFF}}]')) AS non_bmp "
+    f"FROM {table} WHERE {col} IS NOT NULL) ON edge_space, line_break, control, non_bmp INTO NAME problem VALUE rows)"
+    for table, col in EXPORTED_TEXT
+) + ") WHERE rows > 0"

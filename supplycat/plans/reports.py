@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycat.functions.text import match_key
-from supplycat.plans.item_master import item_master_summary
-from supplycat.plans.location_catalog import location_catalog
+from supplycat.plans.item_master import ITEM_MASTER_SUMMARY_SQL, item_master_summary
+from supplycat.plans.location_catalog import LOCATION_CATALOG_SQL, location_catalog, location_catalog_sql
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.sources.tables import Catalog
 
@@ -107,3 +107,37 @@ def report_fanout(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("catalog_rows"))
         .select("fanout", "catalog_rows", (F.col("catalog_rows") * F.col("fanout")).alias("report_rows"))
     )
+
+
+# Reference SQL (DuckDB) for the reports with the default scope, used by the tests.
+def _key(c: str) -> str:
+    return f"lower(rtrim({c}, ' '))"
+
+
+def report_sql(stock: str = "sloc_item") -> str:
+    return f"""
+SELECT L.pat_chrg_no, L.pat_chrg_no AS dept_src, L.item_no, L.item_desc, L.pat_chrg_no AS hcpcs_src, L.vend_name,
+  V.vend_code, L.vend_ctlg_no, M.mfr_no, M.name AS mfr_name, I.mfr_ctlg_no, I.order_um_cd, I.um_cd3, I.to_qty2,
+  I.um_cd2, I.to_qty1, I.um_cd1, L.um_cd, L.price, L.pat_chrg_price, L.loc_name
+FROM ({location_catalog_sql(stock)}) L
+LEFT JOIN ({ITEM_MASTER_SUMMARY_SQL}) I ON {_key('I.item_no')} = {_key('L.item_no')}
+JOIN mfr M ON {_key('M.name')} = {_key('L.mfr_name')}
+JOIN vend V ON {_key('V.name')} = {_key('L.vend_name')}
+"""
+
+
+CHARGE_REPORT_SQL = report_sql()
+CHARGE_REPORT_LEGACY_SQL = f"SELECT {', '.join(LEGACY_COLUMNS)} FROM ({CHARGE_REPORT_SQL})"
+CHARGE_REPORT_BILLING_SQL = f"SELECT {', '.join(BILLING_COLUMNS)} FROM ({CHARGE_REPORT_SQL})"
+
+REPORT_FANOUT_SQL = f"""
+WITH L AS ({LOCATION_CATALOG_SQL}),
+I AS (SELECT {_key('item_no')} AS k, count(*) AS n FROM ({ITEM_MASTER_SUMMARY_SQL}) GROUP BY 1),
+M AS (SELECT {_key('name')} AS k, count(*) AS n FROM mfr GROUP BY 1),
+V AS (SELECT {_key('name')} AS k, count(*) AS n FROM vend GROUP BY 1),
+f AS (
+  SELECT CAST(greatest(coalesce(I.n, 0), 1) * coalesce(M.n, 0) * coalesce(V.n, 0) AS BIGINT) AS fanout
+  FROM L LEFT JOIN I ON I.k = {_key('L.item_no')} LEFT JOIN M ON M.k = {_key('L.mfr_name')}
+  LEFT JOIN V ON V.k = {_key('L.vend_name')})
+SELECT fanout, count(*) AS catalog_rows, count(*) * fanout AS report_rows FROM f GROUP BY fanout
+"""

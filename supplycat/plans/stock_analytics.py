@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplycat.functions.text import has_text
-from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_DROPPED, ROUTE_UNASSIGNED, as_timestamp, route
+from supplycat.operators.packaging import EACHES_PER_UNIT_SQL
+from supplycat.operators.stock import (
+    ROUTE_ASSIGNED,
+    ROUTE_DROPPED,
+    ROUTE_SQL,
+    ROUTE_UNASSIGNED,
+    STOCK_CURRENT_SQL,
+    as_timestamp,
+    route,
+)
 from supplycat.sources.tables import Catalog
 
 LOC = ("loc_id", "loc_idb")
@@ -258,3 +267,144 @@ def item_stock_totals(in_eaches: DataFrame) -> DataFrame:
         .groupBy("item_id", "item_idb", "base_um_cd")
         .agg(F.countDistinct(*LOC).alias("locations"), F.sum("qty_in_base").alias("total_base_qty"))
     )
+
+
+# Reference SQL (DuckDB) for the analytics, used by the tests. ``cur`` is current stock.
+def _with_current(body: str) -> str:
+    return f"WITH cur AS ({STOCK_CURRENT_SQL}) {body}"
+
+
+STOCK_VALUE_BY_LOCATION_SQL = _with_current("""
+SELECT s.loc_id, s.loc_idb, count(*) AS pairs,
+  count(*) FILTER (WHERE s.qty IS NOT NULL AND lp.price IS NOT NULL) AS valued,
+  count(*) FILTER (WHERE lp.price IS NULL) AS missing_cost,
+  coalesce(sum(s.qty * lp.price) FILTER (WHERE s.qty IS NOT NULL AND lp.price IS NOT NULL), 0.0) AS stock_value
+FROM cur s LEFT JOIN layer_price lp ON lp.loc_id = s.loc_id AND lp.item_id = s.item_id GROUP BY s.loc_id, s.loc_idb
+""")
+
+MARKUP_BY_LOCATION_SQL = _with_current("""
+SELECT s.loc_id, s.loc_idb, count(*) AS priced_rows, avg(s.pat_chrg_price / lp.price) AS avg_markup,
+  min(s.pat_chrg_price / lp.price) AS min_markup, max(s.pat_chrg_price / lp.price) AS max_markup
+FROM cur s JOIN layer_price lp ON lp.loc_id = s.loc_id AND lp.item_id = s.item_id
+WHERE s.pat_chrg_price IS NOT NULL AND lp.price > 0 GROUP BY s.loc_id, s.loc_idb
+""")
+
+CONSIGNMENT_STOCK_VALUE_SQL = _with_current("""
+SELECT s.loc_id, s.loc_idb, count(*) AS consigned,
+  coalesce(sum(s.qty * lp.price) FILTER (WHERE s.qty IS NOT NULL AND lp.price IS NOT NULL), 0.0) AS consigned_value
+FROM cur s LEFT JOIN layer_price lp ON lp.loc_id = s.loc_id AND lp.item_id = s.item_id
+WHERE s.consign_ind = 'Y' GROUP BY s.loc_id, s.loc_idb
+""")
+
+LATEX_STOCK_BY_LOCATION_SQL = _with_current("""
+, it AS (SELECT DISTINCT item_id, item_idb, latex_ind FROM item),
+l AS (SELECT DISTINCT loc_id, loc_idb, name FROM loc)
+SELECT s.loc_id, s.loc_idb, l.name, count(*) AS stocked,
+  count(*) FILTER (WHERE upper(trim(it.latex_ind)) = 'Y') AS latex_items,
+  count(*) FILTER (WHERE upper(trim(it.latex_ind)) = 'Y') / count(*) AS share
+FROM cur s JOIN l ON l.loc_id = s.loc_id AND l.loc_idb = s.loc_idb
+LEFT JOIN it ON it.item_id = s.item_id AND it.item_idb = s.item_idb
+GROUP BY s.loc_id, s.loc_idb, l.name
+""")
+
+HAZARDOUS_STOCK_BY_LOCATION_SQL = _with_current("""
+, it AS (SELECT DISTINCT item_id, item_idb, hazard_cd FROM item)
+SELECT s.loc_id, s.loc_idb, it.hazard_cd, count(*) AS items, sum(s.qty) AS total_qty
+FROM cur s JOIN it ON it.item_id = s.item_id AND it.item_idb = s.item_idb
+WHERE it.hazard_cd IS NOT NULL GROUP BY ALL
+""")
+
+TOP_PRICED_ITEMS_BY_LOCATION_SQL = _with_current("""
+, it AS (SELECT DISTINCT item_id, item_idb, item_no FROM item),
+r AS (SELECT loc_id, loc_idb, item_id, item_idb, pat_chrg_price,
+        row_number() OVER (PARTITION BY loc_id, loc_idb ORDER BY pat_chrg_price DESC, item_id, item_idb) AS rank
+      FROM cur WHERE pat_chrg_price IS NOT NULL)
+SELECT r.loc_id, r.loc_idb, CAST(r.rank AS INTEGER) AS rank, r.item_id, r.item_idb, it.item_no, r.pat_chrg_price
+FROM r LEFT JOIN it ON it.item_id = r.item_id AND it.item_idb = r.item_idb WHERE r.rank <= 10
+""")
+
+COMMODITY_STOCK_SUMMARY_SQL = _with_current("""
+, it AS (SELECT DISTINCT item_id, item_idb, comdty_cd FROM item),
+g AS (SELECT item_idb AS tenant, comdty_cd, count(*) AS items FROM it GROUP BY ALL),
+st AS (SELECT it.item_idb AS tenant, it.comdty_cd, count(*) AS stocked_pairs,
+         count(DISTINCT (s.loc_id, s.loc_idb)) AS locations
+       FROM cur s JOIN it ON it.item_id = s.item_id AND it.item_idb = s.item_idb GROUP BY ALL)
+SELECT g.tenant, g.comdty_cd, g.items, coalesce(st.stocked_pairs, 0) AS stocked_pairs,
+  coalesce(st.locations, 0) AS locations
+FROM g LEFT JOIN st ON st.tenant = g.tenant AND st.comdty_cd IS NOT DISTINCT FROM g.comdty_cd
+""")
+
+PRIMARY_VENDOR_COVERAGE_SQL = _with_current("""
+, p AS (SELECT vend_id, vend_idb, count(DISTINCT (item_id, item_idb, corp_id, corp_idb)) AS primary_items
+        FROM item_vend WHERE seq_no = 1 GROUP BY ALL),
+lv AS (SELECT DISTINCT item_vend_id, item_vend_idb, vend_id, vend_idb FROM item_vend),
+st AS (SELECT lv.vend_id, lv.vend_idb, count(*) AS stocked_pairs, count(DISTINCT (s.loc_id, s.loc_idb)) AS locations
+       FROM cur s JOIN lv ON lv.item_vend_id = s.item_vend_id AND lv.item_vend_idb = s.item_vend_idb GROUP BY ALL),
+v AS (SELECT DISTINCT vend_id, vend_idb, name FROM vend)
+SELECT p.vend_id, p.vend_idb, v.name, p.primary_items, coalesce(st.stocked_pairs, 0) AS stocked_pairs,
+  coalesce(st.locations, 0) AS locations
+FROM p JOIN v USING (vend_id, vend_idb) LEFT JOIN st USING (vend_id, vend_idb)
+""")
+
+LOCATION_CHARGE_COVERAGE_SQL = _with_current("""
+SELECT loc_id, loc_idb, count(*) AS pairs,
+  count(*) FILTER (WHERE length(rtrim(pat_chrg_no, ' ')) > 0) AS coded,
+  count(*) FILTER (WHERE length(rtrim(pat_chrg_no, ' ')) > 0) / count(*) AS coverage
+FROM cur GROUP BY loc_id, loc_idb
+""")
+
+STOCK_STATUS_SUMMARY_SQL = _with_current(f"""
+SELECT loc_id, loc_idb, stat, count(*) AS pairs,
+  count(*) FILTER (WHERE {ROUTE_SQL} = 'assigned') AS assigned,
+  count(*) FILTER (WHERE {ROUTE_SQL} = 'unassigned') AS unassigned,
+  count(*) FILTER (WHERE {ROUTE_SQL} = 'dropped') AS dropped
+FROM cur GROUP BY loc_id, loc_idb, stat
+""")
+
+STOCK_WITHOUT_COST_SQL = _with_current(f"""
+SELECT s.loc_id, s.loc_idb, s.item_id, s.item_idb,
+  CASE WHEN lp.loc_id IS NULL THEN 'no_row' ELSE 'null_price' END AS reason
+FROM cur s LEFT JOIN layer_price lp ON lp.loc_id = s.loc_id AND lp.item_id = s.item_id
+WHERE {ROUTE_SQL.replace('stat', 's.stat').replace('item_vend_id', 's.item_vend_id')} = 'assigned'
+  AND (lp.loc_id IS NULL OR lp.price IS NULL)
+""")
+
+STALE_STOCK_SQL = _with_current("""
+SELECT loc_id, loc_idb, item_id, item_idb, upd_ts,
+  CAST(floor((epoch_us(TIMESTAMPTZ '2026-12-01 00:00:00+00') - epoch_us(upd_ts)) / 86400000000) AS INTEGER) AS age_days
+FROM cur WHERE upd_ts < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 365 DAY
+""")
+
+CHARGE_PRICE_MISMATCH_SQL = _with_current("""
+, l AS (SELECT DISTINCT loc_id, loc_idb, corp_id, corp_idb FROM loc)
+SELECT s.loc_id, s.loc_idb, s.item_id, s.item_idb, l.corp_id, s.pat_chrg_price AS loc_price,
+  a.pat_chrg_price AS corp_price, s.pat_chrg_price - a.pat_chrg_price AS diff
+FROM cur s JOIN l ON l.loc_id = s.loc_id AND l.loc_idb = s.loc_idb
+JOIN item_corp_acct a ON a.item_id = s.item_id AND a.item_idb = s.item_idb AND a.corp_id = l.corp_id
+  AND a.corp_idb = l.corp_idb
+WHERE s.pat_chrg_price IS NOT NULL AND a.pat_chrg_price IS NOT NULL AND abs(s.pat_chrg_price - a.pat_chrg_price) > 0.005
+""")
+
+CHARGE_CODE_MISMATCH_SQL = _with_current("""
+, l AS (SELECT DISTINCT loc_id, loc_idb, corp_id, corp_idb FROM loc),
+j AS (
+  SELECT s.loc_id, s.loc_idb, s.item_id, s.item_idb, l.corp_id, s.pat_chrg_no AS loc_code, a.pat_chrg_no AS corp_code,
+    coalesce(length(rtrim(s.pat_chrg_no, ' ')) > 0, false) AS lok, coalesce(length(rtrim(a.pat_chrg_no, ' ')) > 0, false) AS cok
+  FROM cur s JOIN l ON l.loc_id = s.loc_id AND l.loc_idb = s.loc_idb
+  LEFT JOIN item_corp_acct a ON a.item_id = s.item_id AND a.item_idb = s.item_idb AND a.corp_id = l.corp_id
+    AND a.corp_idb = l.corp_idb)
+SELECT loc_id, loc_idb, item_id, item_idb, corp_id, loc_code, corp_code,
+  CASE WHEN NOT lok AND cok THEN 'location_missing' WHEN lok AND NOT cok THEN 'corporate_missing' ELSE 'different' END AS kind
+FROM j WHERE (lok <> cok) OR (lok AND cok AND rtrim(loc_code, ' ') <> rtrim(corp_code, ' '))
+""")
+
+STOCK_IN_EACHES_SQL = _with_current(f"""
+, e AS ({EACHES_PER_UNIT_SQL})
+SELECT s.loc_id, s.loc_idb, s.item_id, s.item_idb, s.um_cd, s.qty, e.base_um_cd, s.qty * e.eaches AS qty_in_base
+FROM cur s LEFT JOIN e ON e.item_vend_id = s.item_vend_id AND e.item_vend_idb = s.item_vend_idb AND e.um_cd = s.um_cd
+""")
+
+ITEM_STOCK_TOTALS_SQL = f"""
+SELECT item_id, item_idb, base_um_cd, count(DISTINCT (loc_id, loc_idb)) AS locations, sum(qty_in_base) AS total_base_qty
+FROM ({STOCK_IN_EACHES_SQL}) WHERE base_um_cd IS NOT NULL GROUP BY ALL
+"""

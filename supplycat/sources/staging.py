@@ -75,3 +75,10 @@ def resolve_tenant(ids: DataFrame, requested: int | None = None) -> DataFrame:
         F.when(F.col("tenant").isNull(), F.raise_error(F.lit("no nonzero tenant id"))).otherwise(F.col("tenant"))
         .cast("int").alias("tenant")
     )
+
+
+# Reference SQL (DuckDB) for the default tenant, used by the tests.
+RESOLVE_TENANT_SQL = """
+SELECT CAST(min(db_id) FILTER (WHERE db_id <> 0) AS INTEGER) AS tenant
+FROM (SELECT loc_idb AS db_id FROM loc UNION SELECT item_idb FROM item)
+"""

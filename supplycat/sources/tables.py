@@ -101,3 +101,9 @@ def load_tables(catalog: Catalog) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the table counts, used by the tests.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES
+)

@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplycat.operators.stock import version_order_columns
+from supplycat.operators.stock import STOCK_CURRENT_SQL, version_order_columns
 from supplycat.plans.item_master import item_master_summary
-from supplycat.plans.reports import FULL_COLUMNS, report_rows
+from supplycat.plans.reports import FULL_COLUMNS, report_rows, report_sql
 from supplycat.plans.location_catalog import catalog_rows
 from supplycat.functions.text import has_text
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY
@@ -87,3 +87,7 @@ def incremental_charge_report(
     root = root or work_dir(spark, f"incremental_charge_report/{uuid.uuid4().hex}")
     start_incremental_report(spark, t, source, root, scope).awaitTermination()
     return read_incremental_report(spark, root)
+
+
+# Reference SQL (DuckDB): the full charge report rebuilt on current stock, used by the tests.
+INCREMENTAL_CHARGE_REPORT_SQL = report_sql(f"({STOCK_CURRENT_SQL})")

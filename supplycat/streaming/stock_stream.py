@@ -138,3 +138,11 @@ def daily_stock_changes_batch(stock: DataFrame) -> DataFrame:
     return day.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("item_id", "item_idb").alias("items")
     )
+
+
+# Reference SQL (DuckDB) for the stream results once all rows have arrived, used by the tests.
+DAILY_STOCK_CHANGES_SQL = """
+SELECT loc_id, loc_idb, CAST(upd_ts AT TIME ZONE 'UTC' AS DATE) AS change_date, count(*) AS changes,
+  count(DISTINCT (item_id, item_idb)) AS items
+FROM (SELECT DISTINCT * FROM sloc_item) GROUP BY ALL
+"""
