@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplycat.session import settle
+
 LINK = ("item_vend_id", "item_vend_idb")
 
 
@@ -112,8 +114,8 @@ def packaging_reciprocal_errors(factors: DataFrame, tolerance: float = 1e-6) ->
 
 
 def _settle(df: DataFrame) -> DataFrame:
-    """Materialize an iteration's result in the checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
+    """Land an iteration's result in the shared checkpoint folder, cutting its lineage."""
+    return settle(df, "packaging_rounds")
 
 
 def eaches_per_unit(factors: DataFrame) -> DataFrame:

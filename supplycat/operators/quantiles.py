@@ -6,7 +6,10 @@ task. Here the work is split in three distributed passes:
 
 1. per group, the row count and ``B - 1`` approximate cut points
    (``percentile_approx``), which split the group into ``B`` buckets of
-   roughly equal size;
+   roughly equal size; a row's bucket is the number of cut points below it,
+   counted in two steps (every ``S``-th cut point, then the ``S - 1`` cut
+   points inside that stretch) so a row costs about ``2 sqrt(B)``
+   comparisons instead of ``B``;
 2. a histogram of rows per (group, bucket), pre-aggregated on the map
    side; a running sum over at most ``B`` buckets per group locates the
    bucket holding each wanted rank and the rank's offset inside it;
@@ -24,22 +27,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplycat.session import broadcast_if_small, settle
+
 
 def exact_group_median(
-    df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256, accuracy: int = 10000, name: str = "median"
+    df: DataFrame, keys: Sequence[str], value: str, stride: int = 16, accuracy: int = 10000, name: str = "median"
 ) -> DataFrame:
     """One row per group: ``keys`` and the exact median of non-NULL ``value``.
 
-    For an even count the median is the mean of the two middle values.
+    For an even count the median is the mean of the two middle values. The
+    group is split into ``stride ** 2`` buckets.
     """
     keys = list(keys)
+    buckets = stride * stride
     data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     probs = [j / buckets for j in range(1, buckets)]
     stats = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_cuts")
     )
-    bucketed = data.join(stats.select(*keys, "_cuts"), keys).select(
-        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b")
+    coarse = F.transform(F.sequence(F.lit(1), F.lit(stride - 1)), lambda k: F.col("_cuts")[k * stride - 1])
+    # One row per group: landed once, broadcast when the group count proves it small.
+    stats = settle(stats.withColumn("_coarse", coarse), "group_quantiles")
+    cut_table = broadcast_if_small(stats.select(*keys, "_cuts", "_coarse"))
+    k = F.size(F.filter("_coarse", lambda c: c < F.col("_v")))
+    inside = F.slice("_cuts", k * stride + 1, stride - 1)
+    bucketed = data.join(cut_table, keys).select(
+        *keys, "_v", (k * stride + F.size(F.filter(inside, lambda c: c < F.col("_v")))).alias("_b")
     )
     hist = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,4 +74,5 @@ def exact_group_median(
     picked = values.join(targets, [*keys, "_b"]).where(
         (F.col("_from") < F.col("_off")) & (F.col("_off") <= F.col("_upto"))
     )
-    return picked.groupBy(*keys).agg(F.avg("_v").alias(name))
+    # One row per group; landed so that callers reading it twice do not recompute the passes.
+    return settle(picked.groupBy(*keys).agg(F.avg("_v").alias(name)), "group_medians")

@@ -17,10 +17,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycat.functions.text import match_key
+from supplycat.session import settle
 from supplycat.sources.tables import Catalog
 
 
@@ -53,7 +54,8 @@ def cross_tenant_item_matches(t: Catalog) -> DataFrame:
 
 
 def _settle(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Land a round's result in the shared checkpoint folder, cutting its lineage."""
+    return settle(df, "item_groups")
 
 
 def item_equivalence_groups(t: Catalog) -> DataFrame:

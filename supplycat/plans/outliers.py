@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycat.operators.quantiles import exact_group_median
+from supplycat.session import broadcast_if_small, settle
 from supplycat.sources.tables import Catalog
 
 GROUP = ("item_idb", "comdty_cd")
@@ -28,9 +29,11 @@ def markup_outliers(current: DataFrame, t: Catalog, k: float = 5.0) -> DataFrame
         .select("loc_id", "loc_idb", "item_id", "item_idb", "comdty_cd",
                 (F.col("pat_chrg_price") / F.col("cost")).alias("markup"))
     )
-    med = exact_group_median(priced, GROUP, "markup", name="median_markup")
+    # Both medians and the final filter read the priced rows; land them once.
+    priced = settle(priced, "markup_outliers")
+    med = broadcast_if_small(exact_group_median(priced, GROUP, "markup", name="median_markup"))
     dev = priced.join(med, list(GROUP)).withColumn("dev", F.abs(F.col("markup") - F.col("median_markup")))
-    mad = exact_group_median(dev, GROUP, "dev", name="mad")
+    mad = broadcast_if_small(exact_group_median(dev, GROUP, "dev", name="mad"))
     return (
         dev.join(mad, list(GROUP))
         .where((F.col("mad") > 0) & (F.col("dev") > k * F.col("mad")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "supplycat") -> SparkSession:
@@ -51,3 +53,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint folder for tables written to cut lineage or hold stream state."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def settle(df: DataFrame, name: str = "settled") -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the input
+    once (``Dataset.checkpoint`` computes it twice: once to count, once to
+    write). Executors lost later re-read the written files instead of
+    recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
+
+    Meant for small derived tables (one row per group, per code) that Spark
+    cannot size from statistics; beyond the bound the join stays a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

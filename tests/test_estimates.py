@@ -43,7 +43,7 @@ def test_exact_group_median_matches_pandas(spark):
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]  # one large group with many repeats
     rows += [(f"g{i % 7}", rng.random()) for i in range(700)] + [("one", 4.0), ("two", 1.0), ("two", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_group_median(df, ["g"], "v", buckets=16).collect()}
+    got = {r.g: r.median for r in exact_group_median(df, ["g"], "v", stride=4).collect()}
     want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g").v.median().to_dict()
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
