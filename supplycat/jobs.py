@@ -345,3 +345,7 @@ def similar_item_descriptions(spark: SparkSession, path: str) -> DataFrame:
 
 def commodity_code_model(spark: SparkSession, path: str) -> DataFrame:
     return commodity_model.commodity_code_model(_t(spark, path))
+
+
+def dropped_stock_reasons(spark: SparkSession, path: str) -> DataFrame:
+    return dropped.quarantine_counts(dropped.dropped_stock_rows(_t(spark, path)))
