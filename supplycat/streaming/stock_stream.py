@@ -105,13 +105,12 @@ def start_daily_changes(
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             new_items = items
-        new_items = new_items.persist()
         _write_batch(new_items, seen_table, batch_id)
+        new_items = spark.read.parquet(f"{seen_table}/batch_id={batch_id}")
         changes = day.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("changes"))
         added = new_items.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("items"))
         delta = changes.join(added, list(DAY_KEY), "full").na.fill(0, ["changes", "items"])
         _write_batch(delta, counts_table, batch_id)
-        new_items.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(apply)
     return _run(writer, f"{root}/checkpoint", once)
