@@ -10,7 +10,6 @@ explicit parameters for other runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplycat.operators import bins, packaging, stock
 from supplycat.plans import (

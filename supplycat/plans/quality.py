@@ -15,9 +15,10 @@ from supplycat.functions.text import CONTROL_CHARS, WS_CLASS, department_number,
 from supplycat.sources.tables import Catalog
 
 # A valid charge code: department (5 digits), sequence (8 digits) and billing
-# code (5 upper-case letters or digits), separated by underscores.
-CHARGE_CODE_PATTERN = r"^[0-9]{5}_[0-9]{8}_[A-Z0-9]{5}$"
-CHARGE_CODE_NO_HCPCS = r"^[0-9]{5}_[0-9]{8}$"
+# code (5 upper-case letters or digits), separated by underscores. Patterns
+# end in \z: in Java, $ also matches before a final line break.
+CHARGE_CODE_PATTERN = r"\A[0-9]{5}_[0-9]{8}_[A-Z0-9]{5}\z"
+CHARGE_CODE_NO_HCPCS = r"\A[0-9]{5}_[0-9]{8}\z"
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -151,9 +152,9 @@ def orphan_references(t: Catalog) -> DataFrame:
 def ndc_check(t: Catalog) -> DataFrame:
     """Drug codes that are not exactly eleven ASCII digits."""
     ndc = F.col("ndc")
-    problem = F.when(ndc.rlike("^[0-9]+$"), F.lit("length")).otherwise(F.lit("non_digit"))
+    problem = F.when(ndc.rlike(r"\A[0-9]+\z"), F.lit("length")).otherwise(F.lit("non_digit"))
     return (
-        t.item.where(ndc.isNotNull() & ~ndc.rlike("^[0-9]{11}$"))
+        t.item.where(ndc.isNotNull() & ~ndc.rlike(r"\A[0-9]{11}\z"))
         .select("item_id", "item_idb", "ndc", problem.alias("problem"))
         .distinct()
     )
@@ -173,7 +174,7 @@ def unit_code_anomalies(t: Catalog) -> DataFrame:
     parts = []
     for source, table, col in UNIT_SOURCES:
         c = F.col(col)
-        bad = c.isNotNull() & ((F.length(c) != 8) | ~c.rlike("[A-Z]{2}$"))
+        bad = c.isNotNull() & ((F.length(c) != 8) | ~c.rlike(r"[A-Z]{2}\z"))
         parts.append(
             t[table].where(bad).groupBy(c.alias("um_cd")).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(source).alias("source"), "um_cd", "rows")

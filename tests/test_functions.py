@@ -75,3 +75,19 @@ def test_match_key_ignores_trailing_blanks_and_case(spark):
 
 def test_feed_safe(spark):
     assert _one(spark, "a\tb\r\nc", T.feed_safe) == "a b  c"
+
+
+def test_code_checks_do_not_accept_a_trailing_line_break(spark):
+    # Made-up codes that end in a line break.
+    from supplycat.plans import quality
+    from tests.helpers import catalog
+    t = catalog(
+        spark,
+        item=[{"item_id": 1, "item_idb": 1, "item_no": "1", "stat": 1, "ndc": "12345678901\n"}],
+        item_vend_pkg=[{"item_vend_id": 1, "item_vend_idb": 1, "um_cd": "PKGU1EA\n"}],
+        item_corp_acct=[{"item_id": 1, "item_idb": 1, "corp_id": 1, "corp_idb": 1,
+                         "pat_chrg_no": "12345_67890123_A4550\n"}],
+    )
+    assert [r.problem for r in quality.ndc_check(t).collect()] == ["non_digit"]
+    assert [r.um_cd for r in quality.unit_code_anomalies(t).collect()] == ["PKGU1EA\n"]
+    assert [r.problem for r in quality.invalid_charge_codes(t).collect()] == ["malformed"]
