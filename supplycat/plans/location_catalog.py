@@ -7,7 +7,8 @@ Stock rows of the chosen locations and statuses take one of two routes:
   corporation; it needs a package in the issue unit, whose catalog number is
   reported, and its cost comes from ``layer_price``;
 * unassigned (status 2 or 3 without a link): every primary link of the item
-  in the location's corporation gives a row, with cost 0 and no catalog number.
+  in the location's corporation gives a row, with cost 0 and no catalog number;
+* any other row is dropped.
 
 Both routes need the item (imported, status 0 or NULL), its manufacturer and
 the ledger account. Rows that fail an inner join drop silently, repeats stay,
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from supplycat.functions.text import has_text
 from supplycat.operators.bins import BIN_LOCATIONS_SQL, bin_locations
 from supplycat.operators.filters import imported_filter, location_filter, status_filter, where_all, corp_filter
-from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_UNASSIGNED, route
+from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_DROPPED, route
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.sources.tables import Catalog
 
@@ -83,67 +84,63 @@ def _vendors(t: Catalog) -> DataFrame:
 
 
 def catalog_rows(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFrame | None = None) -> DataFrame:
-    """Every scoped stock row that survives the joins, before the charge-code filter, without bins."""
-    s = scoped_stock(t, scope, stock)
+    """Every scoped stock row that survives the joins, before the charge-code filter, without bins.
+
+    Both routes need a primary link of the same item in the location's
+    corporation, so one join on (item, corporation) serves both: an assigned
+    row then keeps only its own link, an unassigned row keeps every such
+    link. Packages and cost join only for assigned rows (the join condition
+    carries the route, so unassigned rows are never multiplied by packages).
+    The stock is scanned and joined to items once for both routes.
+    """
+    s = scoped_stock(t, scope, stock).where(F.col("route") != ROUTE_DROPPED)
     mfr = t.mfr.select("mfr_id", "mfr_idb", F.col("name").alias("mfr_name"))
     sub = t.sub_acct.select("sub_acct_id", "sub_acct_idb", F.col("acct_fmt").alias("gl_no"))
-    base = (
+    links = _primary_links(t)
+    vend = _vendors(t)
+    rows = (
         s.join(_items(t), ["item_id", "item_idb"])
         .join(mfr, ["mfr_id", "mfr_idb"])
         .join(sub, ["sub_acct_id", "sub_acct_idb"])
     )
-    links = _primary_links(t)
-    vend = _vendors(t)
-
-    assigned = base.where(F.col("route") == ROUTE_ASSIGNED)
-    assigned = (
-        assigned.join(
-            links,
-            (assigned["item_vend_id"] == links["item_vend_id"])
-            & (assigned["item_vend_idb"] == links["item_vend_idb"])
-            & (assigned["item_id"] == links["iv_item_id"])
-            & (assigned["item_idb"] == links["iv_item_idb"])
-            & (assigned["loc_corp_id"] == links["iv_corp_id"])
-            & (assigned["loc_corp_idb"] == links["iv_corp_idb"]),
-        )
-        .drop(links["item_vend_id"], links["item_vend_idb"])
-        .join(vend, ["vend_id", "vend_idb"])
-    )
+    assigned = F.col("route") == ROUTE_ASSIGNED
+    rows = rows.join(
+        links,
+        (rows["item_id"] == links["iv_item_id"])
+        & (rows["item_idb"] == links["iv_item_idb"])
+        & (rows["loc_corp_id"] == links["iv_corp_id"])
+        & (rows["loc_corp_idb"] == links["iv_corp_idb"]),
+    ).where(
+        ~assigned
+        | ((rows["item_vend_id"] == links["item_vend_id"]) & (rows["item_vend_idb"] == links["item_vend_idb"]))
+    ).select(
+        *[rows[c] for c in rows.columns],
+        links["item_vend_id"].alias("link_id"), links["item_vend_idb"].alias("link_idb"), "vend_id", "vend_idb",
+    ).join(vend, ["vend_id", "vend_idb"])
     pkg = t.item_vend_pkg.select(
-        "item_vend_id", "item_vend_idb", F.col("um_cd").alias("pkg_um_cd"), F.col("ctlg_no").alias("vend_ctlg_no")
+        F.col("item_vend_id").alias("pkg_link_id"), F.col("item_vend_idb").alias("pkg_link_idb"),
+        F.col("um_cd").alias("pkg_um_cd"), F.col("ctlg_no").alias("pkg_ctlg_no"),
     )
-    assigned = assigned.join(
+    rows = rows.join(
         pkg,
-        (assigned["item_vend_id"] == pkg["item_vend_id"])
-        & (assigned["item_vend_idb"] == pkg["item_vend_idb"])
-        & (assigned["um_cd"] == pkg["pkg_um_cd"]),
-    ).drop(pkg["item_vend_id"], pkg["item_vend_idb"])
-    cost = t.layer_price.select("loc_id", "item_id", F.col("price").alias("price"))
-    assigned = assigned.join(cost, ["loc_id", "item_id"], "left")
-
-    unassigned = base.where(F.col("route") == ROUTE_UNASSIGNED)
-    unassigned = (
-        unassigned.join(
-            links.drop("item_vend_id", "item_vend_idb"),
-            (unassigned["item_id"] == links["iv_item_id"])
-            & (unassigned["item_idb"] == links["iv_item_idb"])
-            & (unassigned["loc_corp_id"] == links["iv_corp_id"])
-            & (unassigned["loc_corp_idb"] == links["iv_corp_idb"]),
-        )
-        .join(vend, ["vend_id", "vend_idb"])
-        .withColumn("price", F.lit(0.0))
-        .withColumn("vend_ctlg_no", F.lit(None).cast("string"))
-    )
-
-    cols = [
+        assigned
+        & (rows["link_id"] == pkg["pkg_link_id"])
+        & (rows["link_idb"] == pkg["pkg_link_idb"])
+        & (rows["um_cd"] == pkg["pkg_um_cd"]),
+        "left",
+    ).where(~assigned | F.col("pkg_um_cd").isNotNull())
+    cost = t.layer_price.select("loc_id", "item_id", F.col("price").alias("cost"))
+    rows = rows.join(cost, ["loc_id", "item_id"], "left")
+    price = F.when(assigned, F.col("cost")).otherwise(F.lit(0.0))
+    vend_ctlg_no = F.when(assigned, F.col("pkg_ctlg_no"))
+    return rows.select(
         "item_id", "item_idb", "item_no", "item_desc", F.col("loc_corp_id").alias("corp_id"),
         F.col("loc_corp_idb").alias("corp_idb"), "loc_id", "loc_idb", "comdty_cd", "hazard_cd", "um_cd", "qty",
-        "mfr_name", "item_ctlg_no", "loc_name", "price", F.col("stat").alias("sloc_stat"), "loc_type",
-        "vend_name", "vend_ctlg_no", "pat_chrg_no", "pat_chrg_price", "latex_ind",
+        "mfr_name", "item_ctlg_no", "loc_name", price.alias("price"), F.col("stat").alias("sloc_stat"), "loc_type",
+        "vend_name", vend_ctlg_no.alias("vend_ctlg_no"), "pat_chrg_no", "pat_chrg_price", "latex_ind",
         F.col("reuse_ind").alias("reusable"), F.col("consign_ind").alias("consignment"), "gl_no", "ndc",
         "generic_cd", "therapeutic_cd", "generic_stat",
-    ]
-    return assigned.select(*cols).unionByName(unassigned.select(*cols))
+    )
 
 
 def location_catalog(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFrame | None = None) -> DataFrame:
