@@ -83,22 +83,27 @@ def item_detail(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return item_candidates(t, scope).select(*DETAIL_COLUMNS).distinct()
 
 
-def item_master_hidden_prices(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Item detail plus each packaging level's vendor catalog number and empty price slots.
+def level_catalog_numbers(df: DataFrame, packages: DataFrame) -> DataFrame:
+    """Add ``ctlg1``-``ctlg3``: the vendor catalog number of each packaging level's unit.
 
-    The level lookups join packages on the link id and unit only, any tenant,
-    so packages sent twice multiply rows; a level without a unit gets NULL.
+    Packages match on the link id and unit only, any tenant, so packages sent
+    twice multiply rows; a level without a unit gets NULL.
     """
-    out = item_detail(t, scope)
-    pkg = t.item_vend_pkg.select("item_vend_id", "um_cd", "ctlg_no")
+    pkg = packages.select("item_vend_id", "um_cd", "ctlg_no")
+    out = df
     for k in (1, 2, 3):
         p = pkg.select(F.col("item_vend_id").alias(f"_iv{k}"), F.col("um_cd").alias(f"_um{k}"),
                        F.col("ctlg_no").alias(f"ctlg{k}"))
         out = out.join(
             p, (out["item_vend_id"] == p[f"_iv{k}"]) & (out[f"um_cd{k}"] == p[f"_um{k}"]), "left"
         ).drop(f"_iv{k}", f"_um{k}")
+    return out
+
+
+def hide_prices(df: DataFrame) -> DataFrame:
+    """Item detail columns followed by empty package-price slots beside each level's catalog number."""
     money = "decimal(19,4)"
-    return out.select(
+    return df.select(
         *DETAIL_COLUMNS,
         F.lit(None).cast(money).alias("p1"), "ctlg1",
         F.lit(None).cast(money).alias("p2"), "ctlg2",
@@ -106,6 +111,11 @@ def item_master_hidden_prices(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataF
     )
 
 
+def item_master_hidden_prices(t: Catalog, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Item detail plus each packaging level's vendor catalog number and empty price slots."""
+    return hide_prices(level_catalog_numbers(item_detail(t, scope), t.item_vend_pkg))
+
+
 # Reference SQL (DuckDB) for the item master with the default scope, used by the tests.
 def item_candidates_sql(charge: str = "") -> str:
     return f"""

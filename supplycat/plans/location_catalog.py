@@ -149,11 +149,14 @@ def location_catalog(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFrame
     return rows.select(*SUMMARY_COLUMNS)
 
 
+def attach_bins(rows: DataFrame, bins: DataFrame) -> DataFrame:
+    """Add each stocked pair's shelf positions; a pair without bins keeps NULLs and no row is added."""
+    return rows.join(bin_locations(bins), ["loc_id", "loc_idb", "item_id", "item_idb"], "left")
+
+
 def location_detail(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFrame | None = None) -> DataFrame:
     """All joined stock rows before the charge-code filter, with shelf bins (NULL when none)."""
-    rows = catalog_rows(t, scope, stock)
-    bins = bin_locations(t.sloc_item_bin)
-    return rows.join(bins, ["loc_id", "loc_idb", "item_id", "item_idb"], "left").select(*DETAIL_COLUMNS)
+    return attach_bins(catalog_rows(t, scope, stock), t.sloc_item_bin).select(*DETAIL_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the location catalog with the default scope, used by the tests.

@@ -32,6 +32,11 @@ BILLING_COLUMNS = (
 )
 
 
+def name_dimension(df: DataFrame, *columns, case_sensitive: bool = False) -> DataFrame:
+    """A manufacturer or vendor list keyed by its name's match key, with the requested columns."""
+    return df.select(match_key("name", case_sensitive).alias("_name_key"), *columns)
+
+
 def report_rows(
     t: Catalog,
     scope: Scope = DEFAULT_SCOPE,
@@ -51,9 +56,9 @@ def report_rows(
         match_key("item_no", case_sensitive).alias("_item_key"), "mfr_ctlg_no", "order_um_cd", "um_cd1", "to_qty1",
         "um_cd2", "to_qty2", "um_cd3",
     )
-    M = t.mfr.select(match_key("name", case_sensitive).alias("_mfr_key"), "mfr_no",
-                     F.col("name").alias("mfr_name_dim"))
-    V = t.vend.select(match_key("name", case_sensitive).alias("_vend_key"), "vend_code")
+    M = name_dimension(t.mfr, "mfr_no", F.col("name").alias("mfr_name_dim"), case_sensitive=case_sensitive)
+    M = M.withColumnRenamed("_name_key", "_mfr_key")
+    V = name_dimension(t.vend, "vend_code", case_sensitive=case_sensitive).withColumnRenamed("_name_key", "_vend_key")
     joined = (
         L.join(I, "_item_key", "left")
         .join(M, "_mfr_key")

@@ -23,6 +23,13 @@ def stamp(run_date: dt.date | str) -> str:
     return d.strftime("%Y%m%d")
 
 
+def label_columns(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Rename columns, in order, to their display headers."""
+    if len(labels) != len(df.columns):
+        raise ValueError(f"{len(labels)} labels for {len(df.columns)} columns")
+    return df.toDF(*labels)
+
+
 def write_billing_extract(df: DataFrame, root: str, run_date: dt.date | str, prefix: str = "billing_extract_") -> dict:
     """Write the cleaned billing extract with display headers as all-text CSV parts.
 
@@ -34,7 +41,9 @@ def write_billing_extract(df: DataFrame, root: str, run_date: dt.date | str, pre
     path = f"{root.rstrip('/')}/{prefix}{stamp(run_date)}"
     labels = [label for _, label in BILLING_FIELDS]
     obs = Observation("billing_extract")
-    out = df.select(*[name for name, _ in BILLING_FIELDS]).toDF(*labels).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = label_columns(df.select(*[name for name, _ in BILLING_FIELDS]), labels).observe(
+        obs, F.count(F.lit(1)).alias("rows")
+    )
     (
         out.write.mode("errorifexists")
         .option("header", True)
