@@ -9,10 +9,9 @@
   by repeated min-label aggregation until nothing changes.
 * ``similar_item_descriptions``: items of one tenant and manufacturer whose
   description word sets have Jaccard similarity of at least 0.8. Candidate
-  pairs come from a prefix filter (two sets with similarity >= t share a
-  word among their ``|x| - ceil(t |x|) + 1`` rarest words), then each
-  candidate is verified exactly, so no pair is missed and no group is
-  expanded into all of its pairs.
+  pairs come from a pigeonhole filter on hashed parts of the vocabulary
+  (see the function), then each candidate is verified exactly, so no pair
+  is missed and no group is expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -101,43 +100,70 @@ def description_words(descr) -> object:
 
 
 def similar_item_descriptions(t: Catalog, num: int = 4, den: int = 5) -> DataFrame:
-    """Pairs of items (same tenant and manufacturer) whose word sets have Jaccard >= num/den."""
+    """Pairs of items (same tenant and manufacturer) whose word sets have Jaccard >= num/den.
+
+    Exact, without comparing all pairs of a manufacturer. Two sets with
+    Jaccard >= t differ in at most ``H = floor((|x| + |y|) (1 - t) / (1 + t))``
+    words, and their sizes satisfy ``t <= |x| / |y| <= 1 / t``. Split the
+    vocabulary by a word hash into ``P = H + 1`` parts: the differing words
+    touch at most ``H`` parts, so the two sets agree exactly on at least one
+    part (pigeonhole). Each item emits, for every part count ``P`` its
+    size-compatible partners can need, one signature per part (the hash of
+    its words in that part); items sharing a signature are candidates, and
+    every candidate is verified exactly. Sets that share only common words
+    rarely agree on a whole part, so candidates stay close to the true pairs.
+    """
     items = (
         t.item.where(F.col("descr").isNotNull() & F.col("mfr_id").isNotNull() & F.col("mfr_idb").isNotNull())
         .groupBy("item_id", "item_idb")
         .agg(F.max("descr").alias("descr"), F.max("mfr_id").alias("mfr_id"), F.max("mfr_idb").alias("mfr_idb"))
         .select("item_id", F.col("item_idb").alias("tenant"), "mfr_id", "mfr_idb", description_words("descr").alias("words"))
-        .where(F.size("words") > 0)
-    )
-    exploded = items.select("item_id", "tenant", "mfr_id", "mfr_idb", F.explode("words").alias("w"))
-    freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df"))
-    # Each item's words in the global order rarest-first (ties by the word), then its prefix.
-    ordered = (
-        exploded.join(freq, "w")
-        .groupBy("item_id", "tenant", "mfr_id", "mfr_idb")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("ranked"))
-        .select("item_id", "tenant", "mfr_id", "mfr_idb", F.transform("ranked", lambda r: r["w"]).alias("words"))
         .withColumn("n", F.size("words"))
+        .where(F.col("n") > 0)
     )
-    need = F.floor((F.col("n") * num + den - 1) / den)  # ceil(t * n) with integers
-    prefix = ordered.select(
-        "item_id", "tenant", "mfr_id", "mfr_idb", "words", "n",
-        F.explode(F.slice("words", 1, (F.col("n") - need + 1).cast("int"))).alias("w"),
+    items = settle(items, "description_words")
+    n = F.col("n")
+    # Partner sizes m with den*m >= num*n and den*n >= num*m, and the part count each pair needs.
+    lo = F.floor((n * num + den - 1) / den)
+    hi = F.floor(n * den / num)
+    parts_for = lambda m: F.floor((n + m) * (den - num) / (den + num)) + 1
+    part_counts = F.array_distinct(F.transform(F.sequence(lo.cast("int"), hi.cast("int")), parts_for))
+    word_hash = lambda w: F.xxhash64(w)
+    sigs = (
+        items.select("item_id", "tenant", "mfr_id", "mfr_idb", "words", "n", F.explode(part_counts).alias("P"))
+        .select(
+            "item_id", "tenant", "mfr_id", "mfr_idb", "n", "P",
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(0), (F.col("P") - 1).cast("int")),
+                    lambda g: F.struct(
+                        g.alias("g"),
+                        F.xxhash64(F.array_sort(F.filter("words", lambda w: F.pmod(word_hash(w), F.col("P")) == g))).alias("sig"),
+                    ),
+                )
+            ).alias("s"),
+        )
+        .select("item_id", "tenant", "mfr_id", "mfr_idb", "n", "P", "s.g", "s.sig")
     )
-    a = prefix.select(*[F.col(c).alias(f"{c}_a") for c in ("item_id", "words", "n")], "tenant", "mfr_id", "mfr_idb", "w")
-    b = prefix.select(*[F.col(c).alias(f"{c}_b") for c in ("item_id", "words", "n")], "tenant", "mfr_id", "mfr_idb", "w")
+    key = ["tenant", "mfr_id", "mfr_idb", "P", "g", "sig"]
+    a = sigs.select(*key, F.col("item_id").alias("item_id_a"), F.col("n").alias("n_a"))
+    b = sigs.select(*key, F.col("item_id").alias("item_id_b"), F.col("n").alias("n_b"))
     cand = (
-        a.join(b, ["tenant", "mfr_id", "mfr_idb", "w"])
+        a.join(b, key)
         .where(F.col("item_id_a") < F.col("item_id_b"))
-        # Size filter: a set can only reach the threshold with one of similar size.
         .where((F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num))
-        .select("tenant", "mfr_id", "item_id_a", "item_id_b", "words_a", "words_b", "n_a", "n_b")
-        .dropDuplicates(["tenant", "mfr_id", "item_id_a", "item_id_b"])
+        .select("tenant", "mfr_id", "mfr_idb", "item_id_a", "item_id_b")
+        .distinct()
     )
+    words = items.select("item_id", "tenant", "words")
+    wa = words.select(F.col("item_id").alias("item_id_a"), "tenant", F.col("words").alias("words_a"))
+    wb = words.select(F.col("item_id").alias("item_id_b"), "tenant", F.col("words").alias("words_b"))
     inter = F.size(F.array_intersect("words_a", "words_b"))
-    union = F.col("n_a") + F.col("n_b") - F.col("inter")
+    union = F.size("words_a") + F.size("words_b") - F.col("inter")
     return (
-        cand.withColumn("inter", inter)
+        cand.join(wa, ["item_id_a", "tenant"])
+        .join(wb, ["item_id_b", "tenant"])
+        .withColumn("inter", inter)
         .where(F.col("inter") * den >= union * num)
         .select("tenant", "mfr_id", "item_id_a", "item_id_b", (F.col("inter") / union).alias("similarity"))
     )
