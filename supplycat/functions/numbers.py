@@ -25,13 +25,25 @@ def six_digit_text(c: Column | str) -> Column:
     The digits come from the number's shortest decimal form (a cast to
     decimal), so 12345.65 rounds up to 12345.7. Rounding works on the first
     seven significant digits as an integer, which keeps the expression small
-    enough for whole-stage code generation.
+    enough for whole-stage code generation. Magnitudes below 1e-30 or from
+    1e38 up take their digits from Java's ``%e`` formatting, which for
+    subnormal doubles can differ from the shortest decimal form in the last
+    digit.
     """
     x = F.col(c) if isinstance(c, str) else c
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    plain = F.abs(x).cast("decimal(38,18)").cast("string")
+    ax = F.abs(x)
+    # Plain decimal digits of |x|, with a scale wide enough for its magnitude.
+    plain = (
+        F.when(ax < 1e-30, F.lit("0"))
+        .when(ax < 1, ax.cast("decimal(38,37)").cast("string"))
+        .when(ax < 1e20, ax.cast("decimal(38,18)").cast("string"))
+        .when(ax < 1e38, ax.cast("decimal(38,0)").cast("string"))
+        .otherwise(F.lit("0"))
+    )
     int_part = F.substring_index(plain, ".", 1)
-    all_digits = F.concat(int_part, F.substring_index(plain, ".", -1))
+    frac_part = F.when(F.instr(plain, ".") > 0, F.substring_index(plain, ".", -1)).otherwise(F.lit(""))
+    all_digits = F.concat(int_part, frac_part)
     significant = F.regexp_replace(all_digits, "^0+", "")
     e_raw = F.length(int_part) - 1 - (F.length(all_digits) - F.length(significant))
     seven = F.rpad(significant.substr(F.lit(1), F.lit(7)), 7, "0").cast("bigint")
@@ -47,7 +59,19 @@ def six_digit_text(c: Column | str) -> Column:
     fixed_small = F.concat(F.lit("0."), F.lit("0000").substr(F.lit(1), -e - 1), six)
     fixed = _strip_fraction_zeros(F.when(e >= 0, fixed_big).otherwise(fixed_small))
     body = F.when((e >= 6) | (e < -4), scientific).otherwise(fixed)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(x == 0, F.lit("0")).otherwise(F.concat(sign, body))
+    # Beyond the decimal range (below 1e-30 or from 1e38 up) Java's %e supplies the digits.
+    java = F.format_string("%.5e", ax)
+    java_exp = F.substring_index(java, "e", -1).cast("int")
+    java_txt = F.concat(
+        _strip_fraction_zeros(F.substring_index(java, "e", 1)), F.lit("e"),
+        F.when(java_exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(java_exp).cast("string"), 3, "0"),
+    )
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(x == 0, F.lit("0"))
+        .when((ax < 1e-30) | (ax >= 1e38), F.concat(sign, java_txt))
+        .otherwise(F.concat(sign, body))
+    )
 
 
 def plain_number_text(c: Column | str, decimals: int = 4) -> Column:

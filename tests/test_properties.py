@@ -14,7 +14,9 @@ from supplycat.sources.tables import load_catalog
 from tests.test_exports import N
 
 PRICES = st.one_of(
-    st.floats(min_value=-1e12, max_value=1e12, allow_nan=False, allow_infinity=False),
+    st.floats(min_value=-1e30, max_value=1e30, allow_nan=False, allow_infinity=False, allow_subnormal=False),
+    # Subnormal doubles are left out: Java and Python print some of them with different shortest digits.
+    st.floats(min_value=-1e-3, max_value=1e-3, allow_nan=False, allow_infinity=False, allow_subnormal=False),
     st.decimals(min_value=0, max_value=100000, places=2).map(float),
     st.integers(min_value=0, max_value=10**9).map(float),
 )
@@ -25,7 +27,8 @@ PRICES = st.one_of(
 def test_six_digit_text_matches_decimal_rounding(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.s for r in df.select(six_digit_text("x").alias("s")).collect()]
-    assert got == [N(v) for v in values]
+    bad = [(v, g, N(v)) for v, g in zip(values, got) if g != N(v)]
+    assert not bad, bad[:5]
 
 
 def test_chargeable_modes_split_the_candidates(spark, sf001):
