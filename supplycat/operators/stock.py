@@ -48,11 +48,24 @@ def latest_versions(stock: DataFrame) -> DataFrame:
 
 
 def as_timestamp(value: str | dt.datetime | Column) -> Column:
+    """An instant given as text or datetime, read as UTC when it carries no offset.
+
+    Built from epoch microseconds, so the session time zone never shifts it.
+    """
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.to_timestamp(F.lit(value))
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int((value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def stock_current(stock: DataFrame) -> DataFrame:

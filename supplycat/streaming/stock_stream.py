@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplycat.operators.stock import latest_versions, version_order_columns
+from supplycat.operators.stock import latest_versions, utc_date, version_order_columns
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY, TABLES
 from supplycat.session import work_dir
 
@@ -96,7 +96,7 @@ def start_daily_changes(
     rows = change_stream(spark, source, max_files_per_trigger).dropDuplicates()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        day = batch.withColumn("change_date", F.to_date("upd_ts"))
+        day = batch.withColumn("change_date", utc_date("upd_ts"))
         items = day.select(*DAY_KEY, "item_id", "item_idb").distinct()
         try:
             seen = spark.read.parquet(seen_table).where(F.col("batch_id") < batch_id).drop("batch_id")
@@ -133,7 +133,7 @@ def daily_stock_changes(spark: SparkSession, source: str, root: str | None = Non
 
 def daily_stock_changes_batch(stock: DataFrame) -> DataFrame:
     """The same counts computed in one batch over the whole extract."""
-    day = stock.distinct().withColumn("change_date", F.to_date("upd_ts"))
+    day = stock.distinct().withColumn("change_date", utc_date("upd_ts"))
     return day.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("item_id", "item_idb").alias("items")
     )

@@ -48,3 +48,20 @@ def test_current_version_ignores_row_order_and_repeats(spark):
     for order in (rows, rows[::-1]):
         cur = stock.stock_current(frame(spark, "sloc_item", order)).collect()
         assert [(r.qty, r.upd_ts) for r in cur] == [(5.0, t2)]
+
+
+def test_instants_and_dates_ignore_the_session_time_zone(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from supplycat.operators.stock import as_timestamp, utc_date
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.range(1).select(
+            F.unix_micros(as_timestamp("2026-07-01 00:00:00")).alias("us"),
+            utc_date(as_timestamp("2026-07-01 03:00:00")).alias("d"),
+        ).first()
+        assert row.us == int(dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        assert row.d == dt.date(2026, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
