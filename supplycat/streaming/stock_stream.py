@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from supplycat.operators.stock import latest_versions, utc_date, version_order_columns
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY, TABLES
@@ -87,6 +88,13 @@ def stock_current_stream(spark: SparkSession, source: str, root: str | None = No
 
 DAY_KEY = ("loc_id", "loc_idb", "change_date")
 
+# Items already seen per location and day; change_date is the folder partition.
+SEEN_SCHEMA = StructType([
+    StructField("loc_id", LongType()), StructField("loc_idb", IntegerType()), StructField("item_id", LongType()),
+    StructField("item_idb", IntegerType()), StructField("change_date", DateType()),
+])
+SEEN_SCHEMA_WITH_BATCH = StructType([*SEEN_SCHEMA.fields, StructField("batch_id", IntegerType())])
+
 
 def start_daily_changes(
     spark: SparkSession, source: str, root: str, once: bool = True, max_files_per_trigger: int | None = None
@@ -98,15 +106,21 @@ def start_daily_changes(
     def apply(batch: DataFrame, batch_id: int) -> None:
         day = batch.withColumn("change_date", utc_date("upd_ts"))
         items = day.select(*DAY_KEY, "item_id", "item_idb").distinct()
+        # Only the days this batch touches can gain items; their list is bounded by the calendar.
+        days = [r.change_date for r in items.select("change_date").distinct().collect()]
         try:
-            seen = spark.read.parquet(seen_table).where(F.col("batch_id") < batch_id).drop("batch_id")
+            seen = (
+                spark.read.schema(SEEN_SCHEMA_WITH_BATCH).parquet(seen_table)
+                .where((F.col("batch_id") < batch_id) & F.col("change_date").isin(days))
+                .drop("batch_id")
+            )
             new_items = items.join(seen, [*DAY_KEY, "item_id", "item_idb"], "left_anti")
         except Exception as err:  # the first batch has no earlier items
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             new_items = items
-        _write_batch(new_items, seen_table, batch_id)
-        new_items = spark.read.parquet(f"{seen_table}/batch_id={batch_id}")
+        new_items.write.mode("overwrite").partitionBy("change_date").parquet(f"{seen_table}/batch_id={batch_id}")
+        new_items = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_table}/batch_id={batch_id}")
         changes = day.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("changes"))
         added = new_items.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("items"))
         delta = changes.join(added, list(DAY_KEY), "full").na.fill(0, ["changes", "items"])
