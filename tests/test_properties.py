@@ -48,3 +48,50 @@ def test_repartitioning_the_stock_changes_nothing(spark, sf001):
     shuffled = t.replace(sloc_item=t.sloc_item.repartition(7, F.rand(seed=3)))
     b = location_catalog(shuffled).groupBy(*location_catalog(shuffled).columns).count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+BIN_ROWS = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=3),  # item
+        st.integers(min_value=0, max_value=4),  # slot
+        st.one_of(st.none(), st.sampled_from(["A", "B", "b", "AA", "Z9", "é"])),  # label
+        st.one_of(st.none(), st.integers(min_value=0, max_value=3)),  # bin type
+    ),
+    min_size=0, max_size=40,
+)
+
+
+def _bins_by_hand(rows):
+    def order(v):
+        return (v is not None, v if v is not None else "")
+    out = {}
+    for item in {r[0] for r in rows}:
+        slots = {}
+        for row_item, slot, label, btype in rows:
+            if row_item != item or slot > 2:
+                continue
+            key = (order(label), (btype is not None, btype if btype is not None else 0))
+            if slot not in slots or key > slots[slot][0]:
+                slots[slot] = (key, label, btype)
+        if not slots:
+            continue
+        top = slots[max(slots)]
+        out[item] = (
+            slots.get(0, (None, None))[1], slots.get(1, (None, None))[1], slots.get(2, (None, None))[1],
+            top[2] if top[2] is not None else 0,
+        )
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(BIN_ROWS)
+def test_bin_pivot_matches_brute_force(spark, rows):
+    from supplycat.operators.bins import bin_locations
+    from tests.helpers import frame
+    df = frame(spark, "sloc_item_bin", [
+        {"loc_id": 1, "loc_idb": 1, "item_id": i, "item_idb": 1, "bin_loc_no": s, "bin_loc": label, "bin_type": b}
+        for i, s, label, b in rows
+    ])
+    got = {r.item_id: (r.bin_location_one, r.bin_location_two, r.bin_location_three, r.bin_type)
+           for r in bin_locations(df).collect()}
+    assert got == _bins_by_hand(rows)
