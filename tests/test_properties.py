@@ -95,3 +95,60 @@ def test_bin_pivot_matches_brute_force(spark, rows):
     got = {r.item_id: (r.bin_location_one, r.bin_location_two, r.bin_location_three, r.bin_type)
            for r in bin_locations(df).collect()}
     assert got == _bins_by_hand(rows)
+
+
+UNITS = ["EA", "BX", "CS", "PK", "PL"]
+FACTOR_ROWS = st.lists(
+    st.tuples(st.sampled_from(UNITS), st.sampled_from(UNITS),
+              st.one_of(st.none(), st.sampled_from([0.5, 1.0, 2.0, 3.0, 4.0, 6.0]))),
+    min_size=1, max_size=14,
+)
+
+
+def _packaging_by_hand(rows):
+    base = {u for u, v, q in rows if u == v} - {v for u, v, q in rows if q is not None and q < 1}
+    steps = {(u, v, q) for u, v, q in rows if u != v and q is not None and q > 1}
+    eaches = {}
+    for b in base:
+        eaches[(b, b)] = (1.0, 0)
+
+    def walk(unit, target, seen, product, count):
+        # Chains lead from a unit down to the base; walk upward from the base instead.
+        for u, v, q in steps:
+            if v == unit and u not in seen:
+                key = (u, target)
+                cand = (product * q, count + 1)
+                if key not in eaches or cand < eaches[key]:
+                    eaches[key] = cand
+                walk(u, target, seen | {u}, product * q, count + 1)
+
+    for b in base:
+        walk(b, b, {b}, 1.0, 0)
+    ladders = set()
+    for b in base:
+        level, unit, visited = 1, b, [b]
+        ladders.add((b, 1, b, None))
+        while True:
+            ups = sorted((q, u) for u, v, q in steps if v == unit)
+            if not ups or ups[0][1] in visited:
+                break
+            q, unit = ups[0]
+            level += 1
+            visited.append(unit)
+            ladders.add((b, level, unit, q))
+    return eaches, ladders
+
+
+@settings(max_examples=5, deadline=None)
+@given(FACTOR_ROWS)
+def test_eaches_and_ladders_match_brute_force(spark, rows):
+    from supplycat.operators import packaging
+    from tests.helpers import frame
+    df = frame(spark, "item_vend_pkg_factor", [
+        {"item_vend_id": 1, "item_vend_idb": 1, "um_cd": u, "to_um_cd": v, "to_qty": q} for u, v, q in rows
+    ])
+    want_eaches, want_ladders = _packaging_by_hand(rows)
+    got_eaches = {(r.um_cd, r.base_um_cd): (r.eaches, r.steps) for r in packaging.eaches_per_unit(df).collect()}
+    got_ladders = {(r.base_um_cd, r.level, r.um_cd, r.qty) for r in packaging.packaging_chain(df).collect()}
+    assert got_eaches == want_eaches
+    assert got_ladders == want_ladders
