@@ -152,3 +152,58 @@ def test_eaches_and_ladders_match_brute_force(spark, rows):
     got_ladders = {(r.base_um_cd, r.level, r.um_cd, r.qty) for r in packaging.packaging_chain(df).collect()}
     assert got_eaches == want_eaches
     assert got_ladders == want_ladders
+
+
+ITEM_ROWS = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=12),  # item id
+        st.integers(min_value=1, max_value=2),  # tenant
+        st.sampled_from(["A1", "a1 ", "B2", "C3", "c3", " C3", "D4"]),  # item number, case and blanks vary
+        st.one_of(st.none(), st.sampled_from(["11111111111", "22222222222", "33333333333"])),  # drug code
+    ),
+    min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+def _groups_by_hand(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    nodes = [(idb, iid) for iid, idb, _, _ in rows]
+    for n in nodes:
+        find(n)
+    by_key = {}
+    for iid, idb, no, ndc in rows:
+        keys = [("n", no.rstrip(" ").lower())] + ([("d", ndc)] if ndc is not None else [])
+        for k in keys:
+            if k in by_key:
+                parent[find((idb, iid))] = find(by_key[k])
+            else:
+                by_key[k] = (idb, iid)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    out = {}
+    for group in members.values():
+        if len(group) >= 2:
+            first = min(group)
+            for idb, iid in group:
+                out[(iid, idb)] = (first[1], first[0], len(group))
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(ITEM_ROWS)
+def test_equivalence_groups_match_union_find(spark, rows):
+    from supplycat.plans.matching import item_equivalence_groups
+    from tests.helpers import catalog
+    t = catalog(spark, item=[
+        {"item_id": iid, "item_idb": idb, "item_no": no, "ndc": ndc, "stat": 1} for iid, idb, no, ndc in rows
+    ])
+    got = {(r.item_id, r.item_idb): (r.group_item_id, r.group_item_idb, r.size)
+           for r in item_equivalence_groups(t).collect()}
+    assert got == _groups_by_hand(rows)
