@@ -30,3 +30,20 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf0001):
 def test_registered_jobs_cover_the_catalog(spark):
     names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))]
     assert len(names) > 60
+
+
+@pytest.mark.parametrize("name", ["stock_current", "top_priced_items_by_location"])
+def test_per_group_limits_run_before_the_shuffle(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["stock_value_by_location", "markup_by_location", "location_charge_coverage"])
+def test_location_totals_pre_aggregate(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_" in plan
+
+
+def test_outliers_use_no_whole_group_median(spark, sf0001):
+    plan = jobs.markup_outliers(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "percentile(" not in plan and "median(" not in plan
