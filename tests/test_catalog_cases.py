@@ -59,3 +59,38 @@ def test_routing_case(spark, stat, link, um, code, row, reason):
     assert rows == ([row] if row else [])
     reasons = [r.reason for r in dropped_stock_rows(t, SCOPE).collect()]
     assert reasons == ([reason] if reason else [])
+
+
+def _report_tables(spark, extra_mfr=0, extra_vend=0, import_status=0):
+    t = _tables(spark, 1, 10)
+    from tests.helpers import frame
+    mfr = [{"mfr_id": 7, "mfr_idb": 1, "name": "Maker", "mfr_no": "M7"}] + [
+        {"mfr_id": 70 + i, "mfr_idb": 2, "name": "MAKER  ", "mfr_no": f"M{70 + i}"} for i in range(extra_mfr)]
+    vend = [{"vend_id": 5, "vend_idb": 1, "name": "Vendor", "vend_code": "V5"}] + [
+        {"vend_id": 50 + i, "vend_idb": 2, "name": "vendor ", "vend_code": f"V{50 + i}"} for i in range(extra_vend)]
+    item = [{"item_id": 1, "item_idb": 1, "item_no": "I-1", "descr": "GLOVE", "mfr_id": 7, "mfr_idb": 1,
+             "stat": 1, "import_status": import_status, "ctlg_no": "MC-1"}]
+    return t.replace(
+        mfr=frame(spark, "mfr", mfr),
+        vend=frame(spark, "vend", vend),
+        item=frame(spark, "item", item),
+        item_vend_pkg_factor=frame(spark, "item_vend_pkg_factor", [
+            {"item_vend_id": 10, "item_vend_idb": 1, "um_cd": "PKGU10EA", "to_um_cd": "PKGU10EA", "to_qty": 1.0}]),
+        item_corp_acct=frame(spark, "item_corp_acct", [
+            {"item_id": 1, "item_idb": 1, "corp_id": 1000, "corp_idb": 1, "pat_chrg_no": CODE, "pat_chrg_price": 9.0}]),
+    )
+
+
+@pytest.mark.parametrize("extra_mfr, extra_vend, import_status, rows", [
+    (0, 0, 0, 1), (1, 0, 0, 2), (1, 2, 0, 6), (0, 0, None, 1),
+])
+def test_report_join_cases(spark, extra_mfr, extra_vend, import_status, rows):
+    from supplycat.plans.reports import charge_report, charge_report_billing
+    scope = SCOPE.with_(stock_statuses=(1, 2), item_statuses=(1, 2))
+    t = _report_tables(spark, extra_mfr, extra_vend, import_status)
+    full = charge_report(t, scope).collect()
+    assert len(full) == rows and len(charge_report_billing(t, scope).collect()) == rows
+    if import_status is None:
+        assert all(r.mfr_ctlg_no is None and r.um_cd1 is None for r in full)
+    else:
+        assert all(r.mfr_ctlg_no == "MC-1" and r.um_cd1 == "PKGU10EA" for r in full)
