@@ -91,3 +91,13 @@ def test_code_checks_do_not_accept_a_trailing_line_break(spark):
     assert [r.problem for r in quality.ndc_check(t).collect()] == ["non_digit"]
     assert [r.um_cd for r in quality.unit_code_anomalies(t).collect()] == ["PKGU1EA\n"]
     assert [r.problem for r in quality.invalid_charge_codes(t).collect()] == ["malformed"]
+
+
+@pytest.mark.parametrize("run_date, stamp, month", [
+    ("2026-12-01", "20261201", "November"), ("2024-01-01", "20240101", "December"), ("2024-03-31", "20240331", "February"),
+])
+def test_run_stamp_and_reporting_month(spark, run_date, stamp, month):
+    from supplycat.plans.exports import run_summary
+    row = run_summary(spark.range(3), run_date).first()
+    assert (row.run_stamp, row.reporting_month, row.exported_rows, row.is_empty) == (stamp, month, 3, False)
+    assert run_summary(spark.range(0), run_date).first().is_empty
