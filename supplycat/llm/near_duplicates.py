@@ -15,9 +15,9 @@ within the allowed distance meet in a bucket.
 Large groups never expand into all their pairs. First each member of a bucket is
 compared with the bucket's most central member, and confirmed links are joined
 into components. Then only members outside a bucket's main component remain
-to be compared with those of other components; that happens in blocks, which
-pass on only pairs whose whole signatures are near enough. Every passed pair is
-confirmed on the full sets.
+to be compared with those of other components. That happens in blocks, which take
+the pairs whose whole signatures are near enough and pass on one link for each
+two components that their sets join. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -112,32 +112,28 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, patterns: list[list[in
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), pa.array(values, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "class", "values", "keys"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Near pairs of different components within each group; the rows of a group follow each other.
-
-    A pair that shares several buckets is passed on by the first alone.
-    """
-    plain = ["class", "component", "outside", "tested", "place"]
-
-    def near(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        ours, others = np.flatnonzero(rows["tested"]), np.flatnonzero(~rows["tested"])
-        found = []
-        for at in range(0, len(ours), 64):
-            a = ours[at:at + 64]
-            open_pair = rows["component"][a][:, None] != rows["component"][others]
-            open_pair &= ~rows["outside"][others] | (rows["class"][a][:, None] < rows["class"][others])
-            i, j = np.nonzero(open_pair)
-            a, b = a[i], others[j]
-            for k in range(0, len(a), 1 << 14):
-                x, y = a[k:k + (1 << 14)], b[k:k + (1 << 14)]
-                close = (rows["values"][x] != rows["values"][y]).sum(axis=1) <= distance
-                x, y = x[close], y[close]
-                first = (rows["keys"][x] == rows["keys"][y]).argmax(axis=1) == rows["place"][x]
-                found.append((x[first], y[first]))
-        if not found:
-            return ours[:0], ours[:0]
-        return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
-
+def _links(rows: dict[str, np.ndarray], sets: list[np.ndarray], distance: int, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs of a group's members that join different components, one for each tested member and component."""
+    ours, others = np.flatnonzero(rows["tested"]), np.flatnonzero(~rows["tested"])
+    found = []
+    for a in ours:
+        b = others[(rows["component"][others] != rows["component"][a]) & (~rows["outside"][others] | (rows["class"][a] < rows["class"][others]))]
+        b = b[(rows["values"][a] != rows["values"][b]).sum(axis=1) <= distance]
+        b = b[(rows["keys"][a] == rows["keys"][b]).argmax(axis=1) == rows["place"][a]]  # a pair that shares several buckets belongs to the first
+        if not len(b):
+            continue
+        own, theirs = sets[a], [sets[k] for k in b]
+        every = np.concatenate(theirs)
+        place = np.minimum(np.searchsorted(own, every), len(own) - 1)
+        sizes = np.array([len(x) for x in theirs])
+        both = np.add.reduceat((own[place] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+        b = b[100 * both >= percent * (len(own) + sizes - both)]
+        found += [(a, b[k]) for k in np.unique(rows["component"][b], return_index=True)[1]]
+    return found
+
+
+def _compare(batches: Iterator[pa.RecordBatch], distance: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The links of each group of members; the rows of a group follow each other."""
     held: pa.Table | None = None
     for batch in itertools.chain(batches, [None]):
         if batch is not None:
@@ -151,24 +147,24 @@ def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Re
             starts = starts[:-1]  # the last group may go on in the next batch
         if len(starts) > 1:
             done = held.slice(0, starts[-1])
-            columns = {name: done[name].to_numpy() for name in plain}
+            columns = {name: done[name].to_numpy() for name in ("class", "component", "outside", "tested", "place")}
             columns["values"] = np.frombuffer(b"".join(done["values"].to_pylist()), np.uint8).reshape(len(done), -1)
             columns["keys"] = pa.concat_arrays(chunk.flatten() for chunk in done["keys"].chunks).to_numpy().reshape(len(done), -1)
-            pairs = []
-            for a, b in zip(starts[:-1], starts[1:]):
-                x, y = near({name: column[a:b] for name, column in columns.items()})
-                if len(x):
-                    pairs.append((columns["class"][a + x], columns["class"][a + y]))
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([p[k] for p in pairs])) for k in (0, 1)], names=["a", "b"])
+            sets = [np.frombuffer(x, np.uint32) for x in done["short"].to_pylist()]
+            links = [(a + x, a + y) for a, b in zip(starts[:-1], starts[1:]) for x, y in _links({name: column[a:b] for name, column in columns.items()}, sets[a:b], distance, percent)]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(columns["class"][list(side)]) for side in zip(*links)], names=["a", "b"])
             held = held.slice(starts[-1]).combine_chunks()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text, and its ``short`` form of 32 bits each, which can only make sets look more alike."""
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingles(text.as_py(), size).astype(np.int64) for text in part.column(1)], pa.list_(pa.int64()))], names=["class", "found"])
+            found = [shingles(text.as_py(), size) for text in part.column(1)]
+            short = [(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in found]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.astype(np.int64) for x in found], pa.list_(pa.int64())), pa.array(short, pa.binary())], names=["class", "found", "short"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -185,8 +181,8 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
     return buckets.join(centres, "key").select("a", F.col("class").alias("b")).filter("a != b").distinct()
 
 
-def _open_pairs(buckets: DataFrame, classes: DataFrame, components: DataFrame, distance: int) -> DataFrame:
-    """Pairs of different components that share a bucket and whose signatures are near enough."""
+def _open_pairs(buckets: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame, distance: int, percent: int) -> DataFrame:
+    """Pairs of different components that share a bucket, with signatures near enough and sets that look similar."""
     placed = buckets.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     main = (
         placed.groupBy("key", "component").agg(F.count("*").alias("members"))
@@ -200,11 +196,11 @@ def _open_pairs(buckets: DataFrame, classes: DataFrame, components: DataFrame, d
     as_other = F.transform(every, lambda k: F.struct((k * F.col("blocks") + row).alias("block"), F.lit(False).alias("tested")))
     as_tested = F.when(F.col("outside"), F.transform(every, lambda k: F.struct((row * F.col("blocks") + k).alias("block"), F.lit(True).alias("tested")))).otherwise(F.array().cast("array<struct<block:bigint,tested:boolean>>"))
     sent = (
-        members.join(classes.select("class", "values", "keys"), "class")
-        .select("key", "class", "component", "outside", "values", "keys", F.inline(F.concat(as_other, as_tested)))
-        .select("key", "block", "class", "component", "outside", "tested", (F.array_position("keys", F.col("key")) - 1).alias("place"), "values", "keys")
+        members.join(classes.select("class", "values", "keys").join(sets.select("class", "short"), "class"), "class")
+        .select("key", "class", "component", "outside", "values", "keys", "short", F.inline(F.concat(as_other, as_tested)))
+        .select("key", "block", "class", "component", "outside", "tested", (F.array_position("keys", F.col("key")) - 1).alias("place"), "values", "keys", "short")
     )
-    return sent.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(functools.partial(_compare, distance=distance), "a long, b long")
+    return sent.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(functools.partial(_compare, distance=distance, percent=percent), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -230,11 +226,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     distance = allowed_distance(VALUES, percent, MISSED / 10)
     members = settle(buckets.select("class").distinct().join(classes.select("class", "doc_id"), "class"), "members")
-    sets = settle(possible_members(texts, "doc_id", members).join(members, "doc_id").dropDuplicates(["class"]).select("class", "text").mapInArrow(functools.partial(_sets, size=words), "class long, found array<long>"), "sets")
+    sets = settle(possible_members(texts, "doc_id", members).join(members, "doc_id").dropDuplicates(["class"]).select("class", "text").mapInArrow(functools.partial(_sets, size=words), "class long, found array<long>, short binary"), "sets")
 
     links = settle(_confirmed(_star_pairs(buckets), sets, percent), "confirmed")
     components = connected_components(links)
-    more = settle(_confirmed(_open_pairs(buckets, classes, components, distance), sets, percent), "confirmed")
+    more = settle(_confirmed(_open_pairs(buckets, classes, sets, components, distance, percent), sets, percent), "confirmed")
     components = connected_components(links.union(more))
 
     joined = worded.select("doc_id", "class").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))

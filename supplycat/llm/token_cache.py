@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_WORDS = 500_000
+MOST_WORDS = 900_000
 LONGEST_WORD = 64
 
 
@@ -35,9 +35,9 @@ class WordTokens:
             text = text.encode().lower().decode()  # A-Z alone; the rest is left to the tokenizer
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        if new := [word for word in dict.fromkeys(words) if word not in known]:
-            self._learn(new)
-        ids = b"".join([known[word] for word in words])
+        if new := set(words).difference(known):
+            self._learn(list(new))
+        ids = b"".join(map(known.__getitem__, words))
         if len(known) > MOST_WORDS:
             self.known = {"": b""}
         else:
