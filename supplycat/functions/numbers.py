@@ -14,64 +14,27 @@ from pyspark.sql import functions as F
 
 
 def _strip_fraction_zeros(s: Column) -> Column:
-    """'12.500' -> '12.5', '100.000' -> '100'; text without a point is unchanged."""
-    no_zeros = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(no_zeros, r"\.$", "")
+    """'12.500' -> '12.5', '100.' -> '100'; the text must hold a point."""
+    return F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))
 
 
 def six_digit_text(c: Column | str) -> Column:
     """Render a double with six significant digits (see module doc); NULL stays NULL.
 
-    The digits come from the number's shortest decimal form (a cast to
-    decimal), so 12345.65 rounds up to 12345.7. Rounding works on the first
-    seven significant digits as an integer, which keeps the expression small
-    enough for whole-stage code generation. Magnitudes below 1e-30 or from
-    1e38 up take their digits from Java's ``%e`` formatting, which for
-    subnormal doubles can differ from the shortest decimal form in the last
-    digit.
+    Java's ``%e`` rounds the number's shortest decimal form to six digits,
+    halves away from zero, so 12345.65 becomes 12345.7; what is left is to
+    place the point. For subnormal doubles its last digit can differ.
     """
     x = F.col(c) if isinstance(c, str) else c
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    ax = F.abs(x)
-    # Plain decimal digits of |x|, with a scale wide enough for its magnitude.
-    plain = (
-        F.when(ax < 1e-30, F.lit("0"))
-        .when(ax < 1, ax.cast("decimal(38,37)").cast("string"))
-        .when(ax < 1e20, ax.cast("decimal(38,18)").cast("string"))
-        .when(ax < 1e38, ax.cast("decimal(38,0)").cast("string"))
-        .otherwise(F.lit("0"))
-    )
-    int_part = F.substring_index(plain, ".", 1)
-    frac_part = F.when(F.instr(plain, ".") > 0, F.substring_index(plain, ".", -1)).otherwise(F.lit(""))
-    all_digits = F.concat(int_part, frac_part)
-    significant = F.regexp_replace(all_digits, "^0+", "")
-    e_raw = F.length(int_part) - 1 - (F.length(all_digits) - F.length(significant))
-    seven = F.rpad(significant.substr(F.lit(1), F.lit(7)), 7, "0").cast("bigint")
-    six_raw = F.floor((seven + 5) / 10).cast("bigint")
-    carry = six_raw >= 1000000
-    six = F.when(carry, F.floor(six_raw / 10).cast("bigint")).otherwise(six_raw).cast("string")
-    e = F.when(carry, e_raw + 1).otherwise(e_raw)
-
-    mantissa = _strip_fraction_zeros(F.concat(six.substr(F.lit(1), F.lit(1)), F.lit("."), six.substr(F.lit(2), F.lit(5))))
-    exp_txt = F.concat(F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(e).cast("string"), 3, "0"))
-    scientific = F.concat(mantissa, exp_txt)
-    fixed_big = F.concat(six.substr(F.lit(1), e + 1), F.lit("."), six.substr(e + 2, F.lit(6)))
-    fixed_small = F.concat(F.lit("0."), F.lit("0000").substr(F.lit(1), -e - 1), six)
-    fixed = _strip_fraction_zeros(F.when(e >= 0, fixed_big).otherwise(fixed_small))
-    body = F.when((e >= 6) | (e < -4), scientific).otherwise(fixed)
-    # Beyond the decimal range (below 1e-30 or from 1e38 up) Java's %e supplies the digits.
-    java = F.format_string("%.5e", ax)
-    java_exp = F.substring_index(java, "e", -1).cast("int")
-    java_txt = F.concat(
-        _strip_fraction_zeros(F.substring_index(java, "e", 1)), F.lit("e"),
-        F.when(java_exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(java_exp).cast("string"), 3, "0"),
-    )
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(x == 0, F.lit("0"))
-        .when((ax < 1e-30) | (ax >= 1e38), F.concat(sign, java_txt))
-        .otherwise(F.concat(sign, body))
+    text = F.format_string("%.5e", F.abs(x))  # 1.23457e+06
+    e = F.substring(text, 9, 4).cast("int")
+    digits = F.concat(F.substring(text, 1, 1), F.substring(text, 3, 5))
+    body = (
+        F.when(e.between(0, 5), _strip_fraction_zeros(F.concat(digits.substr(F.lit(1), e + 1), F.lit("."), digits.substr(e + 2, F.lit(6)))))
+        .when(e.between(-4, -1), _strip_fraction_zeros(F.concat(F.lit("0."), F.lit("0000").substr(F.lit(1), -e - 1), digits)))
+        .otherwise(F.concat(_strip_fraction_zeros(F.substring(text, 1, 7)), F.when(e < 0, F.lit("e-")).otherwise(F.lit("e+")), F.lpad(F.abs(e).cast("string"), 3, "0")))
     )
+    return F.when(x == 0, F.lit("0")).when(x.isNotNull(), F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body))
 
 
 def plain_number_text(c: Column | str, decimals: int = 4) -> Column:

@@ -25,6 +25,7 @@ from supplycat.plans import (
     reports,
     stock_analytics as sa,
 )
+from supplycat.scope import DEFAULT_SCOPE
 from supplycat.sources import staging
 from supplycat.sources.tables import Catalog, load_catalog
 from supplycat.sources.tables import load_tables as _load_tables
@@ -348,3 +349,26 @@ def commodity_code_model(spark: SparkSession, path: str) -> DataFrame:
 
 def dropped_stock_reasons(spark: SparkSession, path: str) -> DataFrame:
     return dropped.quarantine_counts(dropped.dropped_stock_rows(_t(spark, path)))
+
+
+def charge_report_by_scope(
+    spark: SparkSession, path: str, tenant: int | None = 2, corp_ids: tuple[int, ...] = (1000, 1001),
+    loc_ids: tuple[int, ...] = tuple(range(5000, 5007)),
+) -> DataFrame:
+    """The charge report for a chosen tenant, corporations and locations; without a tenant, for the default one."""
+    return reports.charge_report(_t(spark, path), DEFAULT_SCOPE.with_(tenant=tenant, corp_ids=corp_ids, loc_ids=loc_ids))
+
+
+def stock_turnover(spark: SparkSession, path: str) -> DataFrame:
+    """How often the par quantity of each stocked item changed."""
+    return history.stock_turnover(_t(spark, path).sloc_item)
+
+
+def stock_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of each stocked item with the span in which it held."""
+    return history.stock_history(_t(spark, path).sloc_item)
+
+
+def vendor_price_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Spread of package prices per item and unit across vendor links."""
+    return quality.vendor_price_spread(_t(spark, path))

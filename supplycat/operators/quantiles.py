@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplycat.session import broadcast_if_small, settle
+from supplycat.session import settle
 
 
 def exact_group_median(
@@ -46,9 +46,9 @@ def exact_group_median(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_cuts")
     )
     coarse = F.transform(F.sequence(F.lit(1), F.lit(stride - 1)), lambda k: F.col("_cuts")[k * stride - 1])
-    # One row per group: landed once, broadcast when the group count proves it small.
+    # One row per group: landed once, so Spark knows its size when it plans the joins.
     stats = settle(stats.withColumn("_coarse", coarse), "group_quantiles")
-    cut_table = broadcast_if_small(stats.select(*keys, "_cuts", "_coarse"))
+    cut_table = stats.select(*keys, "_cuts", "_coarse")
     k = F.size(F.filter("_coarse", lambda c: c < F.col("_v")))
     inside = F.slice("_cuts", k * stride + 1, stride - 1)
     bucketed = data.join(cut_table, keys).select(

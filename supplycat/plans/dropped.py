@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplycat.operators.links import left_join_links
 from supplycat.functions.text import has_text
 from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_DROPPED
 from supplycat.plans.location_catalog import scoped_stock
@@ -54,11 +55,10 @@ def dropped_stock_rows(t: Catalog, scope: Scope = DEFAULT_SCOPE, stock: DataFram
         F.col("corp_id").alias("loc_corp_id"), F.col("corp_idb").alias("loc_corp_idb"),
     ).agg(F.lit(True).alias("_any_link"), F.max("_vend").alias("_any_vend"))
 
+    known = left_join_links(s.join(items, ["item_id", "item_idb"], "left"), subs, ["sub_acct_id", "sub_acct_idb"])
+    linked = left_join_links(known, own_link, ["item_vend_id", "item_vend_idb"])
     rows = (
-        s.join(items, ["item_id", "item_idb"], "left")
-        .join(subs, ["sub_acct_id", "sub_acct_idb"], "left")
-        .join(own_link, ["item_vend_id", "item_vend_idb"], "left")
-        .join(pkg, ["item_vend_id", "item_vend_idb", "um_cd"], "left")
+        left_join_links(linked, pkg, ["item_vend_id", "item_vend_idb", "um_cd"])
         .join(any_link, ["item_id", "item_idb", "loc_corp_id", "loc_corp_idb"], "left")
     )
     own_ok = (

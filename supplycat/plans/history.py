@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from supplycat.operators.stock import latest_versions_sql, stock_as_of, version_order_columns
+from supplycat.operators.stock import as_timestamp, latest_versions_sql, stock_as_of, version_order_columns
 from supplycat.plans.reports import BILLING_COLUMNS, charge_report_billing, report_sql
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY
 from supplycat.scope import DEFAULT_SCOPE, Scope
@@ -35,6 +36,28 @@ def charge_price_changes(stock: DataFrame) -> DataFrame:
     ).select(*STOCK_KEY, "prev_ts", "upd_ts", "old_price", F.col("pat_chrg_price").alias("new_price"))
 
 
+def _versions(stock: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Distinct rows of the extract, and a window that orders each pair's versions, the winner of equal times last."""
+    order = [F.col(c).asc_nulls_first() for c in version_order_columns()]
+    return stock.select(*STOCK_COLUMNS).distinct(), Window.partitionBy(*STOCK_KEY).orderBy(*order)
+
+
+def stock_turnover(stock: DataFrame) -> DataFrame:
+    """Per stock pair, its number of versions and how often the par quantity changed from one to the next."""
+    versions, w = _versions(stock)
+    seen = versions.select(*STOCK_KEY, "qty", F.lag("qty").over(w).alias("old"), F.row_number().over(w).alias("n"))
+    changed = (F.col("n") > 1) & ~F.col("qty").eqNullSafe(F.col("old"))
+    return seen.groupBy(*STOCK_KEY).agg(
+        F.count("*").alias("versions"), F.count(F.when(changed, 1)).alias("qty_changes"), F.min("qty").alias("min_qty"), F.max("qty").alias("max_qty"))
+
+
+def stock_history(stock: DataFrame) -> DataFrame:
+    """Every version of a stock pair with the end of its validity; of versions with equal times, the winner."""
+    versions, w = _versions(stock)
+    after = versions.select(*STOCK_COLUMNS, F.lead("upd_ts").over(w).alias("valid_to"))
+    return after.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("upd_ts")))
+
+
 def billing_report_delta(
     t: Catalog,
     t0: str | dt.datetime = "2026-06-01 00:00:00",
@@ -45,9 +68,14 @@ def billing_report_delta(
 
     Both reports are tagged and grouped once over all 11 columns (grouping
     treats NULLs as equal), so the comparison is one aggregation, not a join.
+    Stock pairs without a change between the instants give both reports the
+    same rows, so only the other pairs are reported at all.
     """
-    a = charge_report_billing(t, scope, stock_as_of(t.sloc_item, t0)).withColumn("_a", F.lit(1))
-    b = charge_report_billing(t, scope, stock_as_of(t.sloc_item, t1)).withColumn("_a", F.lit(-1))
+    ts = F.col("upd_ts")
+    between = t.sloc_item.where((ts > F.least(as_timestamp(t0), as_timestamp(t1))) & (ts <= F.greatest(as_timestamp(t0), as_timestamp(t1))))
+    stock = t.sloc_item.join(between.select(*STOCK_KEY).distinct(), list(STOCK_KEY), "left_semi")
+    a = charge_report_billing(t, scope, stock_as_of(stock, t0)).withColumn("_a", F.lit(1))
+    b = charge_report_billing(t, scope, stock_as_of(stock, t1)).withColumn("_a", F.lit(-1))
     counts = a.unionByName(b).groupBy(*BILLING_COLUMNS).agg(
         F.sum(F.when(F.col("_a") == 1, 1).otherwise(0)).alias("na"),
         F.sum(F.when(F.col("_a") == -1, 1).otherwise(0)).alias("nb"),
@@ -59,6 +87,18 @@ def billing_report_delta(
 
 
 # Reference SQL (DuckDB), used by the tests.
+STOCK_TURNOVER_SQL = f"""
+WITH o AS (SELECT *, lag(qty) OVER w AS old, row_number() OVER w AS n FROM (SELECT DISTINCT * FROM sloc_item)
+  WINDOW w AS (PARTITION BY loc_id, loc_idb, item_id, item_idb ORDER BY {", ".join(f"{c} NULLS FIRST" for c in version_order_columns())}))
+SELECT loc_id, loc_idb, item_id, item_idb, count(*) AS versions,
+  count(*) FILTER (WHERE n > 1 AND qty IS DISTINCT FROM old) AS qty_changes, min(qty) AS min_qty, max(qty) AS max_qty
+FROM o GROUP BY ALL
+"""
+STOCK_HISTORY_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY loc_id, loc_idb, item_id, item_idb, upd_ts
+  ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in version_order_columns())}) AS n FROM sloc_item)
+SELECT * EXCLUDE n, lead(upd_ts) OVER (PARTITION BY loc_id, loc_idb, item_id, item_idb ORDER BY upd_ts) AS valid_to FROM o WHERE n = 1
+"""
 CHARGE_PRICE_CHANGES_SQL = """
 WITH v AS (SELECT DISTINCT * FROM sloc_item),
 o AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from supplycat.operators.filters import chargeable_filter, corp_filter, imported_filter, status_filter, where_all
 from supplycat.operators.packaging import PACKAGING_HIERARCHY_SQL, packaging_hierarchy
 from supplycat.scope import DEFAULT_SCOPE, Scope
+from supplycat.sources.staging import with_tenant
 from supplycat.sources.tables import Catalog
 
 SUMMARY_COLUMNS = (
@@ -36,6 +37,7 @@ DETAIL_COLUMNS = (
 
 def item_candidates(t: Catalog, scope: Scope = DEFAULT_SCOPE, hierarchy: DataFrame | None = None) -> DataFrame:
     """Every item-vendor-package-corporation candidate joined to its packaging levels."""
+    scope = with_tenant(t, scope)
     item = where_all(t.item, imported_filter(), status_filter("stat", scope.item_statuses)).select(
         "item_id", "item_idb", "item_no", F.col("descr").alias("item_descr"), "latex_ind",
         F.col("ctlg_no").alias("mfr_ctlg_no"), "comdty_cd", F.col("hazard_cd").alias("harzd_cd"), "mfr_id",

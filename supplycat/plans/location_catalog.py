@@ -29,6 +29,7 @@ from supplycat.operators.bins import BIN_LOCATIONS_SQL, bin_locations
 from supplycat.operators.filters import imported_filter, location_filter, status_filter, where_all, corp_filter
 from supplycat.operators.stock import ROUTE_ASSIGNED, ROUTE_DROPPED, route
 from supplycat.scope import DEFAULT_SCOPE, Scope
+from supplycat.sources.staging import with_tenant
 from supplycat.sources.tables import Catalog
 
 SUMMARY_COLUMNS = (
@@ -46,9 +47,9 @@ DETAIL_COLUMNS = (
 
 
 def scoped_locations(t: Catalog, scope: Scope) -> DataFrame:
-    loc = t.loc
+    scope = with_tenant(t, scope)
     return where_all(
-        loc,
+        t.loc,
         corp_filter(scope.corp_ids, scope.tenant),
         location_filter(scope.loc_ids, scope.tenant),
     ).select(

@@ -78,10 +78,11 @@ def item_equivalence_groups(t: Catalog) -> DataFrame:
                 "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
             )
         )
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
+        if new.where("_moved").isEmpty():
             break
+        # A label is itself a node: moving on to that node's label halves a chain each round.
+        onward = new.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = _settle(new.join(onward, "label").select("node", F.col("next").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes, "label")

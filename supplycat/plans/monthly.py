@@ -9,27 +9,33 @@ from pyspark.sql import functions as F
 
 from supplycat.plans.dropped import dropped_stock_rows, quarantine_counts
 from supplycat.plans.exports import billing_extract, reporting_month, run_stamp
+from supplycat.plans.quality import invalid_charge_codes
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.sinks.writers import stamp, write_billing_extract
-from supplycat.sources.tables import load_catalog
+from supplycat.sources.tables import load_catalog, load_tables
 
 
 def run_monthly_billing(
     spark: SparkSession, tables: str, out_root: str, run_date: dt.date | str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Write the extract and the quarantine of lost stock rows; return the one-row run record."""
+    """Write the extract and the quarantines of lost stock rows and of invalid charge codes; return the one-row run record."""
     t = load_catalog(spark, tables)
     written = write_billing_extract(billing_extract(t, scope), out_root, run_date)
     quarantine = f"{out_root.rstrip('/')}/quarantine_{stamp(run_date)}"
     dropped_stock_rows(t, scope).write.mode("errorifexists").parquet(quarantine)
+    codes = f"{out_root.rstrip('/')}/invalid_charge_codes_{stamp(run_date)}"
+    invalid_charge_codes(t).write.mode("errorifexists").parquet(codes)
+    read = load_tables(t).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "row_count"))).alias("rows_read"))
     reasons = quarantine_counts(spark.read.parquet(quarantine)).agg(
         F.map_from_entries(F.collect_list(F.struct("reason", "rows"))).alias("quarantined")
     )
-    return reasons.select(
+    return reasons.crossJoin(read).select(  # one row each
         run_stamp(run_date).alias("run_stamp"),
         reporting_month(run_date).alias("reporting_month"),
         F.lit(written["rows"]).cast("bigint").alias("exported_rows"),
         F.lit(written["rows"] == 0).alias("is_empty"),
         F.lit(written["path"]).alias("path"),
         "quarantined",
+        F.lit(spark.read.parquet(codes).count()).alias("invalid_charge_codes"),
+        "rows_read",
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplycat.operators.links import left_join_links
 from supplycat.functions.text import CONTROL_CHARS, WS_CLASS, department_number, hcpcs_code, match_key, trim_ws
 from supplycat.sources.tables import Catalog
 
@@ -139,7 +140,7 @@ def orphan_references(t: Catalog) -> DataFrame:
         any_null = F.lit(False)
         for a in aliases:
             any_null = any_null | F.col(a).isNull()
-        joined = refs.join(target, aliases, "left")
+        joined = left_join_links(refs, target, aliases)
         parts.append(
             joined.agg(
                 F.count(F.when(~any_null & F.col("_hit").isNull(), 1)).alias("rows"),
@@ -332,3 +333,20 @@ DIRTY_TEXT_FIELDS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"FROM {table} WHERE {col} IS NOT NULL) ON edge_space, line_break, control, non_bmp INTO NAME problem VALUE rows)"
     for table, col in EXPORTED_TEXT
 ) + ") WHERE rows > 0"
+
+
+def vendor_price_spread(t: Catalog) -> DataFrame:
+    """Lowest, highest and spread of package prices per item and unit over all vendor links."""
+    links = t.item_vend.select("item_vend_id", "item_vend_idb", "item_id", "item_idb", "vend_id", "vend_idb").distinct()
+    priced = t.item_vend_pkg.where(F.col("price").isNotNull()).join(links, ["item_vend_id", "item_vend_idb"])
+    return priced.groupBy("item_id", "item_idb", "um_cd").agg(
+        F.countDistinct("item_vend_id", "item_vend_idb").alias("links"), F.countDistinct("vend_id", "vend_idb").alias("vendors"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"), (F.max("price") - F.min("price")).cast("decimal(20,4)").alias("spread"))
+
+
+VENDOR_PRICE_SPREAD_SQL = """
+SELECT item_id, item_idb, um_cd, count(DISTINCT (item_vend_id, item_vend_idb)) AS links, count(DISTINCT (vend_id, vend_idb)) AS vendors,
+  min(price) AS min_price, max(price) AS max_price, max(price) - min(price) AS spread
+FROM item_vend_pkg JOIN (SELECT DISTINCT item_vend_id, item_vend_idb, item_id, item_idb, vend_id, vend_idb FROM item_vend) USING (item_vend_id, item_vend_idb)
+WHERE price IS NOT NULL GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplycat.operators.links import left_join_links
 from supplycat.functions.text import has_text
 from supplycat.operators.packaging import EACHES_PER_UNIT_SQL
 from supplycat.operators.stock import (
@@ -205,10 +206,10 @@ def stock_without_cost(current: DataFrame, t: Catalog) -> DataFrame:
 
 
 def stale_stock(current: DataFrame, as_of: str | dt.datetime = "2026-12-01 00:00:00", max_age_days: int = 365) -> DataFrame:
-    """Current stock whose last change is more than ``max_age_days`` before ``as_of``."""
+    """Current stock whose last change is more than ``max_age_days`` days of 24 hours before ``as_of``."""
     ts = as_timestamp(as_of)
     age_us = F.unix_micros(ts) - F.unix_micros(F.col("upd_ts"))
-    return current.where(F.col("upd_ts") < ts - F.make_interval(days=F.lit(max_age_days))).select(
+    return current.where(age_us > max_age_days * 86_400_000_000).select(
         "loc_id", "loc_idb", "item_id", "item_idb", "upd_ts",
         F.floor(age_us / F.lit(86_400_000_000)).cast("int").alias("age_days"),
     )
@@ -255,7 +256,7 @@ def stock_in_eaches(current: DataFrame, eaches: DataFrame) -> DataFrame:
     conversion for its unit keeps one row with NULL base unit and quantity.
     """
     conv = eaches.select("item_vend_id", "item_vend_idb", "um_cd", "base_um_cd", "eaches")
-    return current.join(conv, ["item_vend_id", "item_vend_idb", "um_cd"], "left").select(
+    return left_join_links(current, conv, ["item_vend_id", "item_vend_idb", "um_cd"]).select(
         *LOC, "item_id", "item_idb", "um_cd", "qty", "base_um_cd", (F.col("qty") * F.col("eaches")).alias("qty_in_base")
     )
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "supplycat") -> SparkSession:
@@ -31,22 +31,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when none is configured.
+    """Return the session's checkpoint folder, ``spark.checkpoint.dir``.
 
-    On a cluster, ``spark.checkpoint.dir`` names a shared folder that every
-    executor can reach; it is read and used as is. Only a session without one
-    (a local test run) gets a fresh temporary folder.
+    On a cluster it has to be a folder that every executor can reach, so a
+    session without one is refused. Only a local session, whose tasks all run
+    on this machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    path = tempfile.mkdtemp(prefix="supplycat-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="supplycat-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -61,18 +61,17 @@ def settle(df: DataFrame, name: str = "settled") -> DataFrame:
     This cuts the lineage like a reliable checkpoint but computes the input
     once (``Dataset.checkpoint`` computes it twice: once to count, once to
     write). Executors lost later re-read the written files instead of
-    recomputing the plan.
+    recomputing the plan. The files are deleted when the process ends.
     """
     spark = df.sparkSession
     path = work_dir(spark, f"{name}/{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    atexit.register(_delete, spark, path)
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
-
-    Meant for small derived tables (one row per group, per code) that Spark
-    cannot size from statistics; beyond the bound the join stays a shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``settle`` wrote, unless the session has ended before."""
+    if spark.sparkContext._jsc is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

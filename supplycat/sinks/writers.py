@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from supplycat.plans.exports import BILLING_FIELDS, FEED_FIELDS
+from supplycat.session import settle
 
 # Most rows one spreadsheet sheet holds below its header row.
 SHEET_ROWS = 1_048_575
@@ -66,41 +67,40 @@ def feed_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", *[F.coalesce(F.col(n), F.lit("")) for n, _ in FEED_FIELDS]).alias("value"))
 
 
-def write_feed(df: DataFrame, path: str) -> int:
-    """Write the feed as CR LF text parts plus its header line in ``path/_header``; no rows, no feed.
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Write the header and then the lines as CR LF text parts; the header is the first line of the first part."""
+    header = lines.sparkSession.createDataFrame([(feed_header(),)], "value string").coalesce(1)
+    header.union(lines).write.mode("errorifexists").option("lineSep", "\r\n").text(path)
 
-    Returns the number of rows written (0 when nothing was written).
+
+def write_feed(df: DataFrame, *paths: str) -> int:
+    """Write the feed to each path, its header line first; no rows, no feed.
+
+    The feed is computed once, and no path is overwritten. Returns the number
+    of rows written, the header not counted.
     """
-    if df.isEmpty():
-        return 0
-    obs = Observation("supply_feed")
-    lines = feed_lines(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-    lines.write.mode("errorifexists").option("lineSep", "\r\n").text(path)
-    header = df.sparkSession.createDataFrame([(feed_header(),)], "value string")
-    header.coalesce(1).write.mode("errorifexists").option("lineSep", "\r\n").text(f"{path}/_header")
-    return int(obs.get.get("rows", 0))
+    lines = settle(feed_lines(df), "feed_lines")
+    rows = lines.count()
+    if rows:
+        for path in paths:
+            _write_lines(lines, path)
+    return rows
 
 
 def publish_feed(df: DataFrame, archive_root: str, delivery_root: str, run_date: dt.date | str,
                  prefix: str = "supply_feed_") -> dict:
-    """Archive the feed under the run date, deliver a copy of the archived files, then mark completion.
+    """Archive the feed under the run date, deliver a copy, then mark completion.
 
-    The delivery copy is read back from the archive, so the report is
-    computed once. Neither copy overwrites an earlier run. The completion
-    marker (a one-row JSON dataset with the row count) is written last; an
-    empty feed publishes nothing.
+    Neither copy overwrites an earlier run. The completion marker (a one-row
+    JSON dataset with the row count) is written last; an empty feed publishes
+    nothing.
     """
     name = f"{prefix}{stamp(run_date)}"
     archive = f"{archive_root.rstrip('/')}/{name}"
     delivery = f"{delivery_root.rstrip('/')}/{name}"
-    rows = write_feed(df, archive)
+    rows = write_feed(df, archive, delivery)
     if rows == 0:
         return {"rows": 0, "archive": None, "delivery": None, "marker": None}
-    spark = df.sparkSession
-    spark.read.text(archive).write.mode("errorifexists").option("lineSep", "\r\n").text(delivery)
-    spark.read.text(f"{archive}/_header").coalesce(1).write.mode("errorifexists").option("lineSep", "\r\n").text(
-        f"{delivery}/_header"
-    )
     marker = f"{delivery_root.rstrip('/')}/{name}.done"
-    spark.createDataFrame([(name, rows)], "feed string, rows long").coalesce(1).write.mode("errorifexists").json(marker)
+    df.sparkSession.createDataFrame([(name, rows)], "feed string, rows long").coalesce(1).write.mode("errorifexists").json(marker)
     return {"rows": rows, "archive": archive, "delivery": delivery, "marker": marker}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from supplycat.functions.numbers import plain_number_text, six_digit_text
+from supplycat.scope import Scope
 from supplycat.sources.tables import Catalog
 
 
@@ -77,6 +78,11 @@ def resolve_tenant(ids: DataFrame, requested: int | None = None) -> DataFrame:
     )
 
 
+def with_tenant(t: Catalog, scope: Scope) -> Scope:
+    """The scope with a tenant: its own, or the default one of the tables if it names none or 0."""
+    return scope if scope.tenant else scope.with_(tenant=resolve_tenant(tenant_ids(t)).first().tenant)
+
+
 # Reference SQL (DuckDB) for the default tenant, used by the tests.
 RESOLVE_TENANT_SQL = """
 SELECT CAST(min(db_id) FILTER (WHERE db_id <> 0) AS INTEGER) AS tenant

@@ -1,13 +1,18 @@
 """Read the supply-catalog tables with their declared schemas.
 
-Each table is read by name with an explicit schema. Before the first read of
-a path, the file schema is compared with the declared one, so a missing or
+Each table is read by name with an explicit schema. Before each read, the
+schema of every file is compared with the declared one, so a missing or
 mistyped column stops the job instead of silently turning into NULLs (which
 is what a plain ``spark.read.schema(...)`` would do).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,9 +24,6 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
-_VALIDATED: set[tuple[str, str]] = set()
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -42,14 +44,35 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _file_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column names in each parquet file's footer."""
+    for batch in batches:
+        found = []
+        for uri in batch.column(0).to_pylist():
+            store, path = fs.FileSystem.from_uri(uri)
+            found.append(sorted(pq.read_schema(path, filesystem=store).names))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], names=["columns"])
+
+
+def check_files(name: str, table: DataFrame, declared: StructType) -> None:
+    """Raise SchemaMismatch if a file of a parquet table lacks a declared column that others have."""
+    files = table.inputFiles()
+    if len(files) > 1:
+        spark = table.sparkSession
+        footers = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+        for row in footers.mapInArrow(_file_columns, "columns array<string>").distinct().collect():
+            if missing := [f.name for f in declared.fields if f.name not in row.columns]:
+                raise SchemaMismatch(f"table {name}: a file lacks " + ", ".join(missing))
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table from ``base/<name>.<fmt>`` with its declared schema."""
+    """Read one table from ``base/<name>.<fmt>`` with its declared schema, after checking all its files."""
     declared = TABLES[name]
     path = table_path(base, name) if fmt == "parquet" else f"{base.rstrip('/')}/{name}"
-    key = (path, name)
-    if key not in _VALIDATED:
-        check_schema(name, spark.read.format(fmt).load(path).schema, declared)
-        _VALIDATED.add(key)
+    found = spark.read.format(fmt).option("mergeSchema", True).load(path)
+    check_schema(name, found.schema, declared)
+    if fmt == "parquet":
+        check_files(name, found, declared)
     return spark.read.format(fmt).schema(declared).load(path)
 
 

@@ -15,6 +15,9 @@ from supplycat.streaming import incremental_report, stock_stream
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "stock_turnover": (jobs.stock_turnover, history.STOCK_TURNOVER_SQL),
+    "stock_history": (jobs.stock_history, history.STOCK_HISTORY_SQL),
+    "vendor_price_spread": (jobs.vendor_price_spread, quality.VENDOR_PRICE_SPREAD_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "resolve_tenant": (jobs.resolve_tenant, staging.RESOLVE_TENANT_SQL),
     "stock_current": (jobs.stock_current, stock.STOCK_CURRENT_SQL),

@@ -56,12 +56,11 @@ def _feed(spark, n):
 def test_feed_lines_have_22_fields_and_crlf(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "feed")
     assert writers.write_feed(_feed(spark, 7), path) == 7
-    raw = b"".join(open(p, "rb").read() for p in glob.glob(f"{path}/part-*"))
+    raw = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{path}/part-*")))
     lines = raw.split(b"\r\n")
-    assert lines[-1] == b"" and len(lines) == 8
+    assert lines[-1] == b"" and len(lines) == 9
     assert all(len(line.split(b"\t")) == 22 for line in lines[:-1])
-    header = b"".join(open(p, "rb").read() for p in glob.glob(f"{path}/_header/part-*"))
-    assert header.startswith(b"Charge Code \t Department Number\t")
+    assert raw.startswith(b"Charge Code \t Department Number\t")
 
 
 def test_empty_feed_writes_nothing_and_publish_skips(spark):
@@ -88,4 +87,6 @@ def test_monthly_run_writes_extract_and_quarantine(spark, sf0001):
     rec = run_monthly_billing(spark, sf0001, root, "2026-12-01").first()
     assert rec.run_stamp == "20261201" and rec.reporting_month == "November"
     assert rec.exported_rows > 0 and not rec.is_empty
+    assert rec.rows_read["item"] == spark.read.parquet(f"{sf0001}/item.parquet").count()
+    assert rec.invalid_charge_codes == spark.read.parquet(f"{root}/invalid_charge_codes_20261201").count() > 0
     assert sum(rec.quarantined.values()) == spark.read.parquet(f"{root}/quarantine_20261201").count()

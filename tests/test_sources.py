@@ -57,3 +57,22 @@ def test_resolve_tenant_takes_smallest_nonzero(spark):
     assert staging.resolve_tenant(ids, requested=2).first().tenant == 2
     with pytest.raises(Exception):
         staging.resolve_tenant(spark.createDataFrame([(0,)], "db_id int")).collect()
+
+
+def test_replaced_file_is_checked_again(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    full = spark.createDataFrame([(1, 1, "M", "1")], "mfr_id bigint, mfr_idb int, name string, mfr_no string")
+    _write(spark, folder, "mfr", full)
+    assert read_table(spark, folder, "mfr").count() == 1
+    full.drop("mfr_no").write.mode("overwrite").parquet(f"{folder}/mfr.parquet")
+    with pytest.raises(SchemaMismatch, match="mfr_no"):
+        read_table(spark, folder, "mfr")
+
+
+def test_every_file_of_a_table_is_checked(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    full = spark.createDataFrame([(1, 1, "M", "1")], "mfr_id bigint, mfr_idb int, name string, mfr_no string")
+    _write(spark, folder, "mfr", full)
+    full.drop("mfr_no").write.mode("append").parquet(f"{folder}/mfr.parquet")
+    with pytest.raises(SchemaMismatch, match="a file lacks mfr_no"):
+        read_table(spark, folder, "mfr")
