@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -20,9 +22,24 @@ class WordTokens:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
+        self.marks = {mark: np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
+        """Remember new words. Plain lower-case ones, closed by a stop or comma or not, go straight to the tokenizer's merges."""
+        others = []
+        for word in words:
+            stem = word[:-1] if word[-1] in ".," else word
+            if stem.isascii() and stem.isalpha() and stem.islower():
+                ids = [token.id for token in self.merges.tokenize(stem)]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids) + (self.marks[word[-1]] if len(stem) < len(word) else b"")
+            else:
+                others.append(word)
+        if others:
+            self._encode_together(others)
+
+    def _encode_together(self, words: list[str]) -> None:
         """Encode distinct words in one call and share the ids out by where their tokens start."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
