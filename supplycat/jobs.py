@@ -55,7 +55,7 @@ def resolve_tenant(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_current(spark: SparkSession, path: str) -> DataFrame:
-    return _current(_t(spark, path))
+    return stock_stream.stock_current_table(_t(spark, path).sloc_item)
 
 
 def stock_as_of(spark: SparkSession, path: str) -> DataFrame:

@@ -35,12 +35,15 @@ def version_order_columns() -> list[str]:
     return ["upd_ts", *STOCK_TIE_ORDER, *rest]
 
 
-def latest_versions(stock: DataFrame) -> DataFrame:
-    """One row per stock pair: its winning version, all columns copied unchanged."""
-    order = [F.col(c).desc_nulls_last() for c in version_order_columns()]
+def latest_versions(stock: DataFrame, *marks: str) -> DataFrame:
+    """One row per stock pair: its winning version, all columns copied unchanged.
+
+    Columns named in ``marks`` are kept too; of equal versions, the one with the greatest marks wins.
+    """
+    order = [F.col(c).desc_nulls_last() for c in [*version_order_columns(), *marks]]
     w = Window.partitionBy(*STOCK_KEY).orderBy(*order)
     return (
-        stock.select(*STOCK_COLUMNS)
+        stock.select(*STOCK_COLUMNS, *marks)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .drop("_rn")

@@ -55,6 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder; what is written there is deleted when the process ends."""
+    path = work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+    atexit.register(_delete, spark, path)
+    return path
+
+
 def settle(df: DataFrame, name: str = "settled") -> DataFrame:
     """Write ``df`` as parquet under the shared checkpoint folder and read it back.
 
@@ -63,15 +70,13 @@ def settle(df: DataFrame, name: str = "settled") -> DataFrame:
     write). Executors lost later re-read the written files instead of
     recomputing the plan. The files are deleted when the process ends.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+    path = scratch_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    atexit.register(_delete, spark, path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``settle`` wrote, unless the session has ended before."""
+    """Delete a folder that ``scratch_folder`` named, unless the session has ended before."""
     if spark.sparkContext._jsc is not None:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

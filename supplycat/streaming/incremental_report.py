@@ -4,27 +4,27 @@ The report is a row-wise function of current stock: each stock pair's
 report rows depend only on its own current version and on the other
 (slowly changing) catalog tables. The stream keeps each pair's best version
 in its state store and, per micro-batch, recomputes the report rows of the
-pairs whose version changed. The item master, which every batch needs, is
-written once per run to the work folder instead of being rebuilt per batch.
+pairs whose version changed; a pair without any leaves a row that says so.
+Readers keep each pair's rows from its latest batch. The item master, which
+every batch needs, is written once per run instead of being rebuilt per batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplycat.operators.stock import STOCK_CURRENT_SQL, version_order_columns
+from supplycat.operators.stock import STOCK_CURRENT_SQL
 from supplycat.plans.item_master import item_master_summary
 from supplycat.plans.reports import FULL_COLUMNS, report_rows, report_sql
 from supplycat.plans.location_catalog import catalog_rows
 from supplycat.functions.text import has_text
-from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY
+from supplycat.schemas import STOCK_KEY
 from supplycat.scope import DEFAULT_SCOPE, Scope
-from supplycat.session import work_dir
+from supplycat.session import scratch_folder, settle
+from supplycat.sinks.batch_table import add_batch, read_batches
 from supplycat.sources.tables import Catalog
-from supplycat.streaming.stock_stream import _run, _write_batch, change_stream
+from supplycat.streaming.stock_stream import _run, best_versions, change_stream
 
 
 def _report_for(t: Catalog, scope: Scope, stock: DataFrame, items: DataFrame) -> DataFrame:
@@ -41,50 +41,34 @@ def start_incremental_report(
     max_files_per_trigger: int | None = None,
 ):
     """Maintain the charge report under ``root/report`` from the stock change stream."""
-    items_path = f"{root}/item_master"
-    item_master_summary(t, scope).write.mode("overwrite").parquet(items_path)
-    items = spark.read.parquet(items_path)
-    order = version_order_columns()
-    best = (
-        change_stream(spark, source, max_files_per_trigger)
-        .groupBy(*STOCK_KEY)
-        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("v"))
-        .select(*[F.col(c) if c in STOCK_KEY else F.col(f"v.{c}").alias(c) for c in STOCK_COLUMNS])
-    )
+    items = settle(item_master_summary(t, scope), "item_master")
+    best = best_versions(change_stream(spark, source, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The changed pairs are landed first, so the report joins read a plain table.
-        _write_batch(batch, f"{root}/changed", batch_id)
-        changed = spark.read.parquet(f"{root}/changed/batch_id={batch_id}")
-        report = _report_for(t, scope, changed, items).withColumn("_present", F.lit(True))
-        marks = changed.select(*STOCK_KEY).distinct()
-        empty = {c: F.lit(None) for c in FULL_COLUMNS}
-        tomb = marks.join(report.select(*STOCK_KEY).distinct(), list(STOCK_KEY), "left_anti").select(
-            *STOCK_KEY, *[empty[c].cast(report.schema[c].dataType).alias(c) for c in FULL_COLUMNS],
-            F.lit(False).alias("_present"),
-        )
-        _write_batch(report.unionByName(tomb), f"{root}/report", batch_id)
+        changed = settle(batch, "changed_stock")  # the joins below read it several times
+        report = _report_for(t, scope, changed, items).withColumn("present", F.lit(True))
+        rows = changed.select(*STOCK_KEY).join(report, list(STOCK_KEY), "left").withColumn("batch", F.lit(batch_id))
+        add_batch(rows, f"{root}/report", batch_id, _newest_rows)
 
     writer = best.writeStream.outputMode("update").foreachBatch(apply)
     return _run(writer, f"{root}/checkpoint", once)
 
 
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Each pair's report rows from the latest batch that touched it."""
+    last = F.max("batch").over(Window.partitionBy(*STOCK_KEY))
+    return rows.withColumn("last", last).where("batch = last AND present").drop("last")
+
+
 def read_incremental_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each pair's rows from the latest batch that touched it, tombstones removed."""
-    rows = spark.read.parquet(f"{root}/report")
-    w = Window.partitionBy(*STOCK_KEY)
-    return (
-        rows.withColumn("_last", F.max("batch_id").over(w))
-        .where((F.col("batch_id") == F.col("_last")) & F.col("_present"))
-        .select(*FULL_COLUMNS)
-    )
+    return _newest_rows(read_batches(spark, f"{root}/report")).select(*FULL_COLUMNS)
 
 
 def incremental_charge_report(
     spark: SparkSession, t: Catalog, source: str, root: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Run the incremental report over everything available at ``source`` and return it."""
-    root = root or work_dir(spark, f"incremental_charge_report/{uuid.uuid4().hex}")
+    root = root or scratch_folder(spark, "incremental_charge_report")
     start_incremental_report(spark, t, source, root, scope).awaitTermination()
     return read_incremental_report(spark, root)
 

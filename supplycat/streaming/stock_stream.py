@@ -1,21 +1,15 @@
 """Keep stock tables current while stock changes arrive as a stream.
 
-The change extract is read as a file stream. Every job writes each
-micro-batch's output into its own folder ``batch_id=N`` of the output
-table, replacing that folder if the batch is replayed after a stop, so a
-restart from the checkpoint neither loses nor doubles a batch. Readers
-merge the batch folders with the same rule that produced them, which makes
-the merge order-independent:
+The change extract is read as a file stream. Each micro-batch adds its result
+to a batch table (``supplycat.sinks.batch_table``) once, so a restart from the
+checkpoint neither loses nor doubles a batch, and the batches are merged
+regularly. Merging doesn't depend on their order:
 
 * current stock keeps, per location-item pair, the greatest version; the
   stream's state store holds each pair's best version and emits only pairs
   that changed in the batch;
-* daily change counts add per-batch counts of rows that the stream sees for
-  the first time (exact repeats are removed by stateful deduplication) and
-  of items that are new for their location and day;
-* the incremental charge report writes, for the pairs changed in a batch,
-  their report rows (or a tombstone when a pair no longer yields any), and
-  readers keep each pair's rows from its latest batch.
+* daily change counts add up, per batch, the rows and the items of a day that
+  the stream sees for the first time.
 
 Late rows are never dropped: no watermark evicts state, since a late change
 may still be the newest version or a new day's first row.
@@ -23,16 +17,14 @@ may still be the newest version or a new day's first row.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from supplycat.operators.stock import latest_versions, utc_date, version_order_columns
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY, TABLES
-from supplycat.session import work_dir
+from supplycat.session import scratch_folder, settle
+from supplycat.sinks.batch_table import add_batch, next_batch, read_batches
 
 
 def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,100 +39,94 @@ def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
-
-
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def best_versions(changes: DataFrame) -> DataFrame:
+    """The winning version of each stock pair, as a grouping that a stream can keep up to date."""
+    best = changes.groupBy(*STOCK_KEY).agg(F.max(F.struct(*version_order_columns())).alias("v"))
+    return best.select(*[F.col(c) if c in STOCK_KEY else F.col(f"v.{c}").alias(c) for c in STOCK_COLUMNS])
+
+
 def start_stock_current(
     spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain the current-stock table at ``table`` from the change stream at ``source``."""
-    order = version_order_columns()
-    best = (
-        change_stream(spark, source, max_files_per_trigger)
-        .groupBy(*STOCK_KEY)
-        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("v"))
-        .select(*[F.col(c) if c in STOCK_KEY else F.col(f"v.{c}").alias(c) for c in STOCK_COLUMNS])
-    )
-    writer = best.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+    best = best_versions(change_stream(spark, source, max_files_per_trigger))
+    writer = best.writeStream.outputMode("update").foreachBatch(lambda df, n: add_batch(df, table, n, latest_versions))
     return _run(writer, checkpoint, once)
 
 
 def read_stock_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-stock table: the greatest version of each pair over all written batches."""
-    return latest_versions(spark.read.schema(TABLES["sloc_item"]).parquet(table))
+    """The current-stock table: the greatest version of each pair."""
+    return latest_versions(read_batches(spark, table))
+
+
+def upsert_stock_current(changes: DataFrame, table: str) -> None:
+    """Bring the current-stock table at ``table`` up to date with a load of stock changes.
+
+    Only versions that beat the held one are written, so the same load again
+    leaves the table as it is. A table is kept either by such loads or by the
+    stream, as both number their batches.
+    """
+    spark = changes.sparkSession
+    batch_id = next_batch(spark, table)
+    newer = latest_versions(changes)
+    if batch_id:
+        held = read_stock_current(spark, table).withColumn("held", F.lit(True))
+        newer = latest_versions(newer.withColumn("held", F.lit(False)).unionByName(held), "held").where("NOT held").drop("held")
+        newer = settle(newer, "newer_stock")
+        if newer.isEmpty():
+            return
+    add_batch(newer, table, batch_id, latest_versions)
+
+
+def stock_current_table(changes: DataFrame) -> DataFrame:
+    """Load stock changes into a new current-stock table and return it."""
+    table = scratch_folder(changes.sparkSession, "stock_current")
+    upsert_stock_current(changes, table)
+    return read_stock_current(changes.sparkSession, table)
 
 
 def stock_current_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Run the current-stock stream over everything available at ``source`` and return the table."""
-    root = root or work_dir(spark, f"stock_current_stream/{uuid.uuid4().hex}")
-    q = start_stock_current(spark, source, f"{root}/table", f"{root}/checkpoint")
-    q.awaitTermination()
+    root = root or scratch_folder(spark, "stock_current_stream")
+    start_stock_current(spark, source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return read_stock_current(spark, f"{root}/table")
 
 
 DAY_KEY = ("loc_id", "loc_idb", "change_date")
 
-# Items already seen per location and day; change_date is the folder partition.
-SEEN_SCHEMA = StructType([
-    StructField("loc_id", LongType()), StructField("loc_idb", IntegerType()), StructField("item_id", LongType()),
-    StructField("item_idb", IntegerType()), StructField("change_date", DateType()),
-])
-SEEN_SCHEMA_WITH_BATCH = StructType([*SEEN_SCHEMA.fields, StructField("batch_id", IntegerType())])
+
+def _daily_sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*DAY_KEY).agg(F.sum("changes").alias("changes"), F.sum("items").alias("items"))
 
 
 def start_daily_changes(
     spark: SparkSession, source: str, root: str, once: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Maintain daily change and item counts per location under ``root``."""
-    counts_table, seen_table = f"{root}/counts", f"{root}/items_seen"
-    rows = change_stream(spark, source, max_files_per_trigger).dropDuplicates()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        day = batch.withColumn("change_date", utc_date("upd_ts"))
-        items = day.select(*DAY_KEY, "item_id", "item_idb").distinct()
-        # Only the days this batch touches can gain items; their list is bounded by the calendar.
-        days = [r.change_date for r in items.select("change_date").distinct().collect()]
-        try:
-            seen = (
-                spark.read.schema(SEEN_SCHEMA_WITH_BATCH).parquet(seen_table)
-                .where((F.col("batch_id") < batch_id) & F.col("change_date").isin(days))
-                .drop("batch_id")
-            )
-            new_items = items.join(seen, [*DAY_KEY, "item_id", "item_idb"], "left_anti")
-        except Exception as err:  # the first batch has no earlier items
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            new_items = items
-        new_items.write.mode("overwrite").partitionBy("change_date").parquet(f"{seen_table}/batch_id={batch_id}")
-        new_items = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_table}/batch_id={batch_id}")
-        changes = day.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("changes"))
-        added = new_items.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("items"))
-        delta = changes.join(added, list(DAY_KEY), "full").na.fill(0, ["changes", "items"])
-        _write_batch(delta, counts_table, batch_id)
-
-    writer = rows.writeStream.outputMode("append").foreachBatch(apply)
+    rows = change_stream(spark, source, max_files_per_trigger).withColumn("change_date", utc_date("upd_ts"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    changes = rows.dropDuplicates().select(*DAY_KEY, one.alias("changes"), none.alias("items"))
+    items = rows.select(*DAY_KEY, "item_id", "item_idb").dropDuplicates().select(*DAY_KEY, none.alias("changes"), one.alias("items"))
+    writer = changes.unionByName(items).writeStream.outputMode("append").foreachBatch(
+        lambda df, n: add_batch(_daily_sums(df), f"{root}/counts", n, _daily_sums)
+    )
     return _run(writer, f"{root}/checkpoint", once)
 
 
 def read_daily_changes(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.read.parquet(f"{root}/counts")
-        .groupBy(*DAY_KEY)
-        .agg(F.sum("changes").cast("bigint").alias("changes"), F.sum("items").cast("bigint").alias("items"))
-    )
+    return _daily_sums(read_batches(spark, f"{root}/counts"))
 
 
 def daily_stock_changes(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Run the daily-changes stream over everything available at ``source`` and return the counts."""
-    root = root or work_dir(spark, f"daily_stock_changes/{uuid.uuid4().hex}")
+    root = root or scratch_folder(spark, "daily_stock_changes")
     start_daily_changes(spark, source, root).awaitTermination()
     return read_daily_changes(spark, root)
 
