@@ -22,6 +22,7 @@ from supplycat.plans import (
     matching,
     outliers,
     quality,
+    recall,
     reports,
     stock_analytics as sa,
 )
@@ -339,6 +340,10 @@ def item_equivalence_groups(spark: SparkSession, path: str) -> DataFrame:
     return matching.item_equivalence_groups(_t(spark, path))
 
 
+def recall_locator(spark: SparkSession, path: str) -> DataFrame:
+    return recall.recall_locator(_t(spark, path))
+
+
 def similar_item_descriptions(spark: SparkSession, path: str) -> DataFrame:
     return matching.similar_item_descriptions(_t(spark, path))
 
