@@ -24,6 +24,7 @@ from supplycat.plans import (
     quality,
     recall,
     reports,
+    sourcing,
     stock_analytics as sa,
 )
 from supplycat.scope import DEFAULT_SCOPE
@@ -344,6 +345,10 @@ def recall_locator(spark: SparkSession, path: str) -> DataFrame:
     return recall.recall_locator(_t(spark, path))
 
 
+def sourcing_savings(spark: SparkSession, path: str) -> DataFrame:
+    return sourcing.sourcing_savings(_t(spark, path))
+
+
 def similar_item_descriptions(spark: SparkSession, path: str) -> DataFrame:
     return matching.similar_item_descriptions(_t(spark, path))
 

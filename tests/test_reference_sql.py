@@ -8,7 +8,7 @@ import pytest
 
 from supplycat import jobs
 from supplycat.operators import bins, packaging, stock
-from supplycat.plans import history, item_master, location_catalog, matching, quality, recall, reports
+from supplycat.plans import history, item_master, location_catalog, matching, quality, recall, reports, sourcing
 from supplycat.plans import stock_analytics as sa
 from supplycat.sources import staging, tables
 from supplycat.streaming import incremental_report, stock_stream
@@ -75,6 +75,7 @@ CASES = {
     "cross_tenant_item_matches": (jobs.cross_tenant_item_matches, matching.CROSS_TENANT_ITEM_MATCHES_SQL),
     "item_equivalence_groups": (jobs.item_equivalence_groups, matching.ITEM_EQUIVALENCE_GROUPS_SQL),
     "recall_locator": (jobs.recall_locator, recall.RECALL_LOCATOR_SQL),
+    "sourcing_savings": (jobs.sourcing_savings, sourcing.SOURCING_SAVINGS_SQL),
     "similar_item_descriptions": (jobs.similar_item_descriptions, matching.SIMILAR_ITEM_DESCRIPTIONS_SQL),
     "stock_current_stream": (jobs.stock_current_stream, stock.STOCK_CURRENT_SQL),
     "daily_stock_changes": (jobs.daily_stock_changes, stock_stream.DAILY_STOCK_CHANGES_SQL),
