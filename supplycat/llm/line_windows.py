@@ -1,45 +1,122 @@
-"""Remove passages that an earlier document or an earlier place already holds, by windows of three lines.
+"""Remove passages that an earlier document or an earlier place already holds, by windows of three units.
 
-Every three consecutive lines with text make a window, whatever lies around
-them. A window seen before, in the order of doc_id and position, is a repeat,
-and its lines go; windows overlap, so a repeated passage of any length of three
-lines or more is covered as a whole. Lines are compared without blanks at
-their ends. Documents of fewer than three such lines have no window and stay.
+A unit is a line with text. A line of more than ``LONGEST`` words is cut into
+units of 5 to ``LONGEST`` words, at places that its own words set: sentence ends
+first, else the least word hash around. The same passage is therefore cut alike
+wherever it stands, and one of over 50 words holds a window of three units, be it
+a few lines, one line or, but for a chance of less than 1 in 100, a part of one.
+
+Every three consecutive units make a window, whatever lies around them. A window
+seen before, in the order of doc_id and position, is a repeat, and its units go;
+windows overlap, so a repeated passage is covered as a whole, but for the words
+before the first and after the last common cut where it begins or ends within a
+line. Units are compared without blanks at their ends. Documents of fewer than
+three units have no window and stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplycat.llm.words import as_bytes, windows, word_hashes, word_spans
+
 WINDOW = 3
+LONGEST = 12
+REACH = 4
+
+_ENDS_SENTENCE = np.zeros(256, bool)
+_ENDS_SENTENCE[list(b".!?")] = True
+
+
+def line_units(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end offsets of the units in the bytes ``data``, and the line number of each."""
+    starts, ends = word_spans(data)
+    if not len(starts):
+        return starts, ends, starts
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    cut = np.append(line[1:] != line[:-1], True)
+    sizes = np.diff(np.flatnonzero(cut), prepend=-1)
+    if sizes.max() > LONGEST:
+        # a cut follows the word with the least key within REACH words; line ends have the least of all, so none lies near them
+        keys = word_hashes(data, starts, ends) >> np.uint64(1) | np.where(_ENDS_SENTENCE[data[ends - 1]], np.uint64(0), np.uint64(1 << 63))
+        keys[cut] = 0
+        least = np.repeat(sizes > LONGEST, sizes)
+        least[:REACH] = False
+        for k in range(1, REACH + 1):
+            least[k:] &= keys[k:] < keys[:-k]
+            least[:-k] &= keys[:-k] <= keys[k:]
+        sizes = np.diff(np.flatnonzero(cut | least), prepend=-1)
+        # what is still too long is divided evenly
+        size = np.repeat(sizes, sizes)
+        place = np.arange(len(starts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        parts = -(-size // LONGEST)
+        cut = (place + 1) * parts // size > place * parts // size
+    last = np.flatnonzero(cut)
+    return starts[np.append(0, last[:-1] + 1)], ends[last], line[last]
+
+
+def _unit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window: its document, its hash and the number of its first unit in the document."""
+    for batch in batches:
+        for at in range(0, len(batch), 100):
+            part = batch.slice(at, 100)
+            texts = [text.as_py() or b"" for text in part.column("text")]
+            data = as_bytes(b"\n".join(texts))
+            starts, ends, _ = line_units(data)
+            if len(starts) < WINDOW:
+                continue
+            begins = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+            row = np.searchsorted(begins, starts, "right") - 1
+            unit = np.arange(len(row)) - np.searchsorted(row, row)
+            whole = np.flatnonzero(row[:1 - WINDOW] == row[WINDOW - 1:])
+            found = windows(word_hashes(data, starts, ends), WINDOW)[whole].astype(np.int64)
+            own = part.drop_columns("text").take(pa.array(row[whole]))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found), pa.array(unit[whole].astype(np.int32))], names=[*own.schema.names, "window", "first"])
+
+
+def without_units(text: bytes, firsts: list[int]) -> tuple[bytes, int]:
+    """``text`` without the windows that begin at the units ``firsts``, and how many lines went or lost a part.
+
+    Blank lines within a window go with it. Where a part of a line goes, one blank
+    stands between what is left on both sides.
+    """
+    starts, ends, line = line_units(as_bytes(text))
+    first = np.unique(firsts)
+    gone = np.zeros(len(starts), bool)
+    for k in range(WINDOW):
+        gone[first + k] = True
+    lines: list[bytes | None] = text.split(b"\n")
+    touched = np.unique(np.concatenate([np.arange(line[k], line[k + WINDOW - 1] + 1) for k in first]))
+    for k, a, b in zip(touched.tolist(), np.searchsorted(line, touched), np.searchsorted(line, touched, "right")):
+        left = np.flatnonzero(~gone[a:b]) + a
+        runs = np.split(left, np.flatnonzero(np.diff(left) > 1) + 1) if len(left) else []
+        lines[k] = b" ".join(text[starts[run[0]]:ends[run[-1]]] for run in runs) if runs else None
+    return b"\n".join(x for x in lines if x is not None), len(touched)
 
 
-def _line_windows(docs: DataFrame) -> DataFrame:
-    """A row for each window: its hash, document, first and last line number."""
-    lines = F.transform(F.split("text", "\n"), lambda line, k: F.struct(k.alias("line"), F.trim(line, F.lit(" \t\r\x0b\x0c")).alias("content")))
-    hashed = F.transform(F.filter(lines, lambda x: x["content"] != ""), lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["content"]).alias("hash")))
-    starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
-    window = F.transform(starts, lambda k: F.struct(
-        F.xxhash64(*(F.get("lines", k + i)["hash"] for i in range(WINDOW))).alias("window"),
-        F.get("lines", k)["line"].alias("first"), F.get("lines", k + WINDOW - 1)["line"].alias("last")))
-    return docs.select("doc_id", hashed.alias("lines")).select("doc_id", F.inline(window))
+def _cut(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+    found = [None if x is None or not k else without_units(x, k) for x, k in zip(texts.to_pylist(), firsts.to_pylist())]
+    return pa.array([x and {"text": x[0], "lines": x[1]} for x in found], pa.struct([("text", pa.binary()), ("lines", pa.int32())]))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """For each document with repeated windows, the line numbers that they cover.
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """For each document with repeated windows, the numbers of the units at which they begin.
 
-    The first occurrence of a window, by doc_id and line, isn't a repeat.
+    The first occurrence of a window, by doc_id and place, isn't a repeat.
     """
-    windows = _line_windows(docs)
-    place = F.struct("doc_id", "first")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("kept"), F.count("*").alias("seen")).filter("seen > 1").drop("seen")
-    later = windows.join(repeated, "window").filter(~place.eqNullSafe(F.col("kept")))
-    return later.groupBy("doc_id").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("covered"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", docs["text"].cast("binary").alias("text")).mapInArrow(_unit_windows, f"doc_id {kind}, window long, first int")
+    later = found.withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy("doc_id", "first"))).filter("rank > 1")
+    return later.groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with their columns, where ``text`` lacks its repeated lines; ``removed_lines`` says how many went.
+    """``docs`` with their columns, where ``text`` lacks its repeated passages; ``removed_lines`` says how many lines went or lost a part.
 
     Null texts stay null and empty ones empty. Rows with the same doc_id, and
     those without one, count as one document: they don't repeat each other's
@@ -47,16 +124,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``removed_lines`` that ``docs`` already has is replaced.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    covered = repeated_lines(rows).select(F.col("doc_id").alias("covered_id"), "covered")
-    joined = rows.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn("lines", F.when(F.col("covered").isNotNull(), F.split("text", "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
-    cut = joined.withColumn("left", F.when(F.col("lines").isNotNull(), left))
-    text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join(F.transform("left", lambda k: F.get("lines", k)), "\n"))
+    repeats = repeated_windows(rows).select(F.col("doc_id").alias("repeats_id"), "firsts")
+    joined = rows.join(repeats, F.col("doc_id").eqNullSafe(F.col("repeats_id")), "left")
+    affected = F.when(F.col("firsts").isNotNull(), F.col("text").cast("binary"))  # other texts aren't sent to Python
+    cut = joined.withColumn("cut", F.arrow_udf(_cut, "text binary, lines int")(affected, "firsts"))
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("cut.text").cast("string"))
     own = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
-    return cut.select(*own, F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("removed_lines"))
+    return cut.select(*own, F.coalesce("cut.lines", F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without passages of three lines or more that occurred before."""
+    """Each document's text without passages of three units or more that occurred before."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeated_lines(docs)

@@ -235,3 +235,15 @@ def test_repeated_windows_match_plain_search(spark, odd_docs, no_docs):
     odd = {r.doc_id: r for r in line_windows.remove_repeated_lines(odd_docs).collect()}
     assert odd[6].text == "" and odd[6].removed_lines == 3 and odd[5].text == TEXTS[5] and odd[None].text is None and odd[6].window == 7
     assert line_windows.remove_repeated_lines(no_docs).isEmpty()
+
+
+def test_long_repeats_within_lines_go(spark):
+    draw = random.Random(9)
+    text = lambda words: " ".join(invented_text(draw, words))
+    line, part, short, before, after = text(60), text(60), text(9), text(40), text(40)
+    texts = [f"{text(30)}\n{line}\n{text(30)}", f"{short}\n{part}", f"{text(20)}\n{line}\n{short}", f"{before} {part} {after}"]
+    cut = line_windows.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [(r.text, r.removed_lines) for r in cut.orderBy("doc_id").collect()]
+    assert found[:3] == [(texts[0], 0), (texts[1], 0), (texts[2].replace(f"{line}\n", ""), 1)]
+    left = found[3][0]
+    assert left.startswith(before) and left.endswith(after) and len(left.split()) < 80 + 30 and found[3][1] == 1
