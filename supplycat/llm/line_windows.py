@@ -105,27 +105,26 @@ def _cut(texts: pa.Array, firsts: pa.Array) -> pa.Array:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For each document with repeated windows, the numbers of the units at which they begin.
+    """For each ``document`` (a hash) with repeated windows, the numbers of the units at which they begin.
 
     The first occurrence of a window, by doc_id and place, isn't a repeat.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", docs["text"].cast("binary").alias("text")).mapInArrow(_unit_windows, f"doc_id {kind}, window long, first int")
-    later = found.withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy("doc_id", "first"))).filter("rank > 1")
-    return later.groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+    found = docs.select("doc_id", "document", docs["text"].cast("binary").alias("text")).mapInArrow(_unit_windows, f"doc_id {kind}, document long, window long, first int")
+    later = found.withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy("doc_id", "document", "first"))).filter("rank > 1")
+    return later.groupBy("document").agg(F.collect_set("first").alias("firsts"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with their columns, where ``text`` lacks its repeated passages; ``removed_lines`` says how many lines went or lost a part.
 
-    Null texts stay null and empty ones empty. Rows with the same doc_id, and
-    those without one, count as one document: they don't repeat each other's
-    lines at the same place, and lines to remove go from all of them. A column
-    ``removed_lines`` that ``docs`` already has is replaced.
+    Null texts stay null and empty ones empty. A document is known by its doc_id
+    and text together, so different texts that share a doc_id or have none are
+    documents of their own; rows equal in both count as one and stay alike. A
+    column ``removed_lines`` that ``docs`` already has is replaced.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    repeats = repeated_windows(rows).select(F.col("doc_id").alias("repeats_id"), "firsts")
-    joined = rows.join(repeats, F.col("doc_id").eqNullSafe(F.col("repeats_id")), "left")
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.struct("*").alias("row"))
+    joined = rows.join(repeated_windows(rows), "document", "left")
     affected = F.when(F.col("firsts").isNotNull(), F.col("text").cast("binary"))  # other texts aren't sent to Python
     cut = joined.withColumn("cut", F.arrow_udf(_cut, "text binary, lines int")(affected, "firsts"))
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("cut.text").cast("string"))

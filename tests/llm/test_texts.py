@@ -247,3 +247,13 @@ def test_long_repeats_within_lines_go(spark):
     assert found[:3] == [(texts[0], 0), (texts[1], 0), (texts[2].replace(f"{line}\n", ""), 1)]
     left = found[3][0]
     assert left.startswith(before) and left.endswith(after) and len(left.split()) < 80 + 30 and found[3][1] == 1
+
+
+def test_repeats_go_only_from_the_text_that_holds_them(spark):
+    draw = random.Random(10)
+    unique, passage = ["\n".join(" ".join(invented_text(draw, 6)) for _ in range(4)) for _ in range(2)]
+    for doc_id in (None, 7):
+        rows = [(1, passage), (doc_id, unique), (doc_id, f"{passage}\nand an end")]
+        cut = line_windows.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        found = cut.collect()
+        assert unique in [r.text for r in found] and sum(r.removed_lines for r in found) == 4
