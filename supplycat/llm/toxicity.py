@@ -1,25 +1,29 @@
 """Score texts for toxicity with two language models, one of toxic and one of ordinary documents.
 
-Both are Kneser-Ney models: a word counts once for each different word that it
-follows, not for each occurrence, so a word that spreads through many contexts
-weighs more than one that a single document, or many copies of it, repeat. Each
-count is lowered by ``DISCOUNT``, and what that frees is shared out by the counts
-of both classes together. A rare expression therefore looks the same to both
-models and takes no side.
+Both are Kneser-Ney models of each word given the one before it. Counts of word
+pairs, by documents, are lowered by ``DISCOUNT``, and what that frees goes to the
+word alone. There a word counts once for each different word that it follows, not
+for each occurrence, so a word that spreads through many contexts weighs more than
+one that a single document, or many copies of it, repeat. These counts are lowered
+too, and what that frees is shared out by the counts of both classes together. How
+much a context frees depends mostly on how many texts its class has, so it doesn't
+count for either side. A rare expression therefore looks the same to both models.
 
 The score compares the length-normalised log-likelihoods of the two models over
 the whole text and over its ``PEAK`` most toxic words, since a few words can make
 a long text toxic. A logistic curve, fitted on labelled documents that the
 counts leave out, turns both into a probability.
 
-Counts cover all labelled documents; words are hashed into a table of a fixed
-size, so the models can be sent to every task.
+Counts are kept by full 64-bit hashes in Spark tables. Tasks get only the words and
+pairs that the models rate differently, 12 bytes each: for all others, counted no
+more than ``DISCOUNT`` times, the ratio of the models is known without a table.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +33,9 @@ from pyspark.sql import functions as F
 
 from supplycat.llm.membership import possible_members
 from supplycat.llm.sampling import fold_of
-from supplycat.llm.words import as_bytes, word_hashes, word_spans
+from supplycat.llm.words import as_bytes, windows, word_hashes, word_spans
 from supplycat.session import settle
 
-WORDS = 1 << 20
 DISCOUNT = 3.0
 PEAK = 3
 FLUSH = 1 << 20
@@ -41,26 +44,68 @@ _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 
 
+class Table(NamedTuple):
+    """Numbers by 64-bit key; all keys that aren't listed have 0."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
+        order = np.argsort(keys)
+        return cls(keys[order], values[order].astype(np.float32))
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.float32)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.values[place], np.float32(0))
+
+
+class Ratios(NamedTuple):
+    """The log of a word's likelihood in toxic texts over that in ordinary ones, as a sum.
+
+    ``unknown`` is that of a word never seen; the tables add what is known of the
+    word, and of it after the one before.
+    """
+
+    unknown: float
+    words: Table
+    pairs: Table
+
+    def of_text(self, text: bytes | None) -> np.ndarray:
+        words = word_ids(text)
+        if len(words) < 2:
+            return words.astype(np.float32)
+        return self.unknown + self.words.look_up(words[1:]) + self.pairs.look_up(windows(words, 2))
+
+
 def word_ids(text: bytes | None) -> np.ndarray:
-    """The table places of the runs of letters in a text, A-Z folded; other characters only divide them."""
+    """0 for the beginning, then the hashes of the runs of letters in a text, A-Z folded; empty without letters."""
     data = as_bytes(text)
-    return (word_hashes(data, *word_spans(data, _LETTERS), fold_case=True) % np.uint64(WORDS)).astype(np.int64)
+    starts, ends = word_spans(data, _LETTERS)
+    return np.append(np.uint64(0), word_hashes(data, starts, ends, fold_case=True)) if len(starts) else np.empty(0, np.uint64)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which words follow which, in each class: each case once for about a million words of text."""
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each class a word follows another, summed for about a million words of text."""
     held: list[np.ndarray] = []
     size = 0
 
     def flush() -> pa.RecordBatch:
-        found = np.unique(np.concatenate(held))
-        return pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array((found & 1).astype(np.int32))], names=["pair", "toxic"])
+        context, word, pair, toxic = np.concatenate(held, axis=1)
+        _, first, group = np.unique(pair, return_index=True, return_inverse=True)
+        seen, of_toxic = np.bincount(group), np.bincount(group, toxic.astype(float)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in (context, word)), pa.array((seen - of_toxic).astype(np.int32)), pa.array(of_toxic.astype(np.int32))], names=["context", "word", "ordinary", "toxic"])
 
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            words = np.append(0, word_ids(text.as_py()))  # the first word follows the beginning
-            held.append(((words[:-1] * WORDS + words[1:]) << 1) + int(toxic))
-            size += len(words)
+            words = word_ids(text.as_py())
+            if not len(words):
+                continue
+            pair, first = np.unique(windows(words, 2), return_index=True)
+            held.append(np.stack([words[first], words[first + 1], pair, np.full(len(pair), int(toxic > 0), np.uint64)]))
+            size += len(pair)
             if size >= FLUSH:
                 yield flush()
                 held, size = [], 0
@@ -68,31 +113,40 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log of its likelihood in toxic texts over that in ordinary ones."""
-    shared = ordinary + toxic + 0.5
-    shared = shared / shared.sum()
-
-    def likelihood(counts: np.ndarray) -> np.ndarray:
-        freed = max(np.minimum(counts, DISCOUNT).sum(), 1.0)
-        return (np.maximum(counts - DISCOUNT, 0) + freed * shared) / max(counts.sum(), 1.0)
-
-    return np.log(likelihood(toxic) / likelihood(ordinary)).astype(np.float32)
-
-
-def fit_models(labelled: DataFrame) -> np.ndarray:
-    """Count the contexts of each word in ``labelled`` (text, toxic) and compare the two models built from them."""
-    pairs = labelled.select(labelled["text"].cast("binary"), labelled["toxic"].cast("int")).mapInArrow(_contexts, "pair long, toxic int").distinct()
-    counts = pairs.groupBy(F.pmod("pair", F.lit(WORDS)).cast("int").alias("word")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("contexts")).toArrow()
-    found = np.zeros((2, WORDS))
-    found[0, counts.column("word")] = counts.column("contexts")
-    found[1, counts.column("word")] = counts.column("toxic")
-    return log_ratios(found[0] - found[1], found[1])
-
-
-def text_features(text: bytes | None, ratios: np.ndarray) -> tuple[float, float]:
+def fit_models(labelled: DataFrame) -> Ratios:
+    """Count which words follow which in ``labelled`` (text, toxic) and compare the two models built from that."""
+    kinds = ("ordinary", "toxic")
+    parts = labelled.select(labelled["text"].cast("binary"), labelled["toxic"].cast("int")).mapInArrow(_pairs, "context long, word long, ordinary int, toxic int")
+    pairs = settle(parts.groupBy("context", "word").agg(*(F.sum(k).alias(k) for k in kinds)), "word_pairs")
+    words = settle(pairs.groupBy("word").agg(*(F.count_if(F.col(k) > 0).alias(f"{k}_contexts") for k in kinds)), "words")
+    freed = lambda count: F.least(count, F.lit(DISCOUNT))
+    kept = lambda count: F.greatest(count - DISCOUNT, F.lit(0.0))
+    totals = words.agg(*(F.sum(f"{k}_contexts").alias(k) for k in kinds), *(F.sum(freed(F.col(f"{k}_contexts"))).alias(f"{k}_freed") for k in kinds), F.count("*").alias("words")).first()
+    total = {k: max(totals[k] or 0, 1.0) for k in kinds}
+    free = {k: max(totals[f"{k}_freed"] or 0, 1.0) for k in kinds}
+    shared = (F.col("ordinary_contexts") + F.col("toxic_contexts") + 0.5) / (total["ordinary"] + total["toxic"] + 0.5 * totals["words"])
+
+    gain = {k: F.log1p(kept(F.col(f"{k}_contexts")) / (free[k] * shared)) for k in kinds}
+    telling = words.filter(F.greatest(*(f"{k}_contexts" for k in kinds)) > DISCOUNT).select("word", (gain["toxic"] - gain["ordinary"]).alias("ratio"))
+
+    contexts = pairs.groupBy("context").agg(*(F.sum(k).alias(f"{k}_seen") for k in kinds), *(F.sum(freed(F.col(k))).alias(f"{k}_freed") for k in kinds))
+    alone = {k: (kept(F.col(f"{k}_contexts")) + free[k] * shared) / total[k] for k in kinds}
+    more = {k: F.when(F.col(k) > DISCOUNT, F.log1p(kept(F.col(k)) / (F.col(f"{k}_freed") * alone[k]))).otherwise(0.0) for k in kinds}
+    joined = pairs.filter(F.greatest(*kinds) > DISCOUNT).join(words, "word").join(contexts, "context").select("context", "word", (more["toxic"] - more["ordinary"]).alias("ratio"))
+
+    hashes = lambda found, name: found.column(name).to_numpy().view(np.uint64)
+    telling, joined = telling.toArrow(), joined.toArrow()
+    both = np.stack([hashes(joined, "context"), hashes(joined, "word")], axis=1).reshape(-1)
+    return Ratios(
+        float(np.log(free["toxic"] / total["toxic"]) - np.log(free["ordinary"] / total["ordinary"])),
+        Table.of(hashes(telling, "word"), telling.column("ratio").to_numpy()),
+        Table.of(windows(both, 2)[::2], joined.column("ratio").to_numpy()),
+    )
+
+
+def text_features(text: bytes | None, ratios: Ratios) -> tuple[float, float]:
     """The mean log-ratio of a text's words, and that of its ``PEAK`` most toxic ones; zeros without words."""
-    own = ratios[word_ids(text)]
+    own = ratios.of_text(text)
     if not len(own):
         return 0.0, 0.0
     peak = np.partition(own, -PEAK)[-PEAK:] if len(own) > PEAK else own

@@ -257,3 +257,9 @@ def test_repeats_go_only_from_the_text_that_holds_them(spark):
         cut = line_windows.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
         found = cut.collect()
         assert unique in [r.text for r in found] and sum(r.removed_lines for r in found) == 4
+
+
+def test_words_keep_their_own_counts(spark):
+    words = [f"{a}{b}{c}{d}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprstvz" for d in "abcdefghijklmnopqrstuvwxyz"]
+    ids = toxicity.word_ids(" ".join(words).encode())
+    assert len(np.unique(ids)) == len(set(words)) + 1
