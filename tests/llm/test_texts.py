@@ -259,6 +259,19 @@ def test_repeats_go_only_from_the_text_that_holds_them(spark):
         assert unique in [r.text for r in found] and sum(r.removed_lines for r in found) == 4
 
 
+def test_toxic_expressions_of_ordinary_words_are_found(spark):
+    draw, rows = random.Random(11), []
+    vocabulary = invented_text(draw, 60)
+    for k in range(600):
+        words = [draw.choice(vocabulary) for _ in range(40)]
+        at = draw.randrange(0, 36, 4)
+        words[at:at + 4] = ["zug", "vex", "and", "so"] if k % 3 == 0 else ["vex", "and", "zug", "so"]  # a made-up insult, and its words apart
+        rows.append((k, " ".join(words), int(k % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs, docs.select("doc_id", "toxic")).join(docs, "doc_id").filter("held_out")
+    assert scored.filter("predicted = toxic").count() >= 0.95 * scored.count() > 50
+
+
 def test_words_keep_their_own_counts(spark):
     words = [f"{a}{b}{c}{d}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprstvz" for d in "abcdefghijklmnopqrstuvwxyz"]
     ids = toxicity.word_ids(" ".join(words).encode())
