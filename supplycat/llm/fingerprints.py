@@ -3,7 +3,7 @@
 A paragraph is a line with at least one word. Its vector has two parts.
 ``EQUALITY`` lanes come from a cryptographic hash of its bytes and are summed
 modulo 2**32, so equal multisets of paragraphs, and in practice no others, have
-equal sums. ``LIKENESS`` counters are summed modulo 2**16: every word with up to
+equal sums. ``LIKENESS`` counters are summed modulo 2**32: every word with up to
 two words after it in the paragraph adds 1 to or takes 1 from one of them, so
 the angle between two documents' counters tells how much text they share.
 
@@ -37,7 +37,7 @@ def fingerprint(text: bytes | None) -> Sums:
     data = as_bytes(text)
     starts, ends = word_spans(data)
     if not len(starts):
-        return equality, np.zeros(LIKENESS, np.uint16)
+        return equality, np.zeros(LIKENESS, np.uint32)
     for paragraph in text.split(b"\n"):
         if paragraph.strip():
             equality += np.frombuffer(hashlib.blake2b(paragraph, digest_size=4 * EQUALITY).digest(), "<u4")
@@ -50,7 +50,7 @@ def fingerprint(text: bytes | None) -> Sums:
     place = (run % np.uint64(LIKENESS)).astype(np.int64)
     sign = (run >> np.uint64(40) & np.uint64(1)).astype(bool)
     counters = np.bincount(place[sign], minlength=LIKENESS) - np.bincount(place[~sign], minlength=LIKENESS)
-    return equality, counters.astype(np.uint16)
+    return equality, counters.astype(np.uint32)
 
 
 def combine(a: Sums, b: Sums) -> Sums:
@@ -72,18 +72,18 @@ def likeness(a: Sums, b: Sums) -> float:
     """
     if np.array_equal(a[0], b[0]) and np.array_equal(a[1], b[1]):
         return 1.0
-    x, y = a[1].astype(np.int16).astype(float), b[1].astype(np.int16).astype(float)
+    x, y = a[1].astype(np.int32).astype(float), b[1].astype(np.int32).astype(float)
     scale = float(np.sqrt((x @ x) * (y @ y)))
     return min(1.0, max(0.0, float(x @ y) / scale)) if scale else 0.0
 
 
 def as_text(sums: Sums) -> str:
-    return base64.b64encode(sums[0].astype("<u4").tobytes() + sums[1].astype("<u2").tobytes()).decode()
+    return base64.b64encode(sums[0].astype("<u4").tobytes() + sums[1].astype("<u4").tobytes()).decode()
 
 
 def from_text(printed: str) -> Sums:
     raw = base64.b64decode(printed)
-    return np.frombuffer(raw[:4 * EQUALITY], "<u4"), np.frombuffer(raw[4 * EQUALITY:], "<u2")
+    return np.frombuffer(raw[:4 * EQUALITY], "<u4"), np.frombuffer(raw[4 * EQUALITY:], "<u4")
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
