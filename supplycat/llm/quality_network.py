@@ -12,7 +12,6 @@ every task; it has a few thousand weights.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from supplycat.llm.sampling import fold_of
 
@@ -32,7 +30,6 @@ EMPTY = 256  # stands for what a short chunk lacks
 ACCEPTED = 0.7
 
 SAMPLE = 2000
-SAMPLED_CHUNKS = 12
 
 
 def chunks_of(text: bytes | None) -> np.ndarray:
@@ -73,22 +70,29 @@ class QualityNetwork:
         pooled = np.column_stack([best, (chunks != EMPTY).mean(axis=1, dtype=np.float32)])
         return raw, best, pooled, np.maximum(pooled @ w["hidden"] + w["hidden_offsets"], 0)
 
+    def _hidden(self, chunks: np.ndarray) -> np.ndarray:
+        """The hidden responses of any number of chunks, a few at a time."""
+        return np.concatenate([self._respond(chunks[k:k + 64])[3] for k in range(0, len(chunks), 64)])
+
     def probabilities(self, texts: list[bytes | None]) -> np.ndarray:
         """The probability of good quality for each text, read whole."""
         parts = [chunks_of(text) for text in texts]
         starts = np.cumsum([0] + [len(p) for p in parts])[:-1]
-        every = np.concatenate(parts)
-        hidden = np.concatenate([self._respond(every[k:k + 64])[3] for k in range(0, len(every), 64)])
-        strongest = np.maximum.reduceat(hidden, starts)
+        strongest = np.maximum.reduceat(self._hidden(np.concatenate(parts)), starts)
         return 1 / (1 + np.exp(-(strongest @ self.weights["out"] + self.weights["out_offset"] + self.shift).astype(float)))
 
     def _slopes(self, parts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
-        """How the log-loss of some documents changes with each weight."""
+        """How the log-loss of some documents, given as their chunks, changes with each weight.
+
+        Only the chunks in which a hidden response is strongest matter for that, so no more than these are kept at once.
+        """
         w = self.weights
         chunks = np.concatenate(parts)
         starts = np.cumsum([0] + [len(p) for p in parts])
+        hidden = self._hidden(chunks)
+        used, top = np.unique([a + hidden[a:b].argmax(axis=0) for a, b in zip(starts[:-1], starts[1:])], return_inverse=True)
+        chunks, top = chunks[used], top.reshape(-1, HIDDEN)
         raw, best, pooled, hidden = self._respond(chunks)
-        top = np.array([a + hidden[a:b].argmax(axis=0) for a, b in zip(starts[:-1], starts[1:])])
         strongest = hidden[top, np.arange(HIDDEN)]
         error = (1 / (1 + np.exp(-(strongest @ w["out"] + w["out_offset"]))) - labels) / len(labels)
         to_hidden = np.zeros_like(hidden)
@@ -104,18 +108,18 @@ class QualityNetwork:
             "hidden_offsets": to_hidden.sum(axis=0), "out": strongest.T @ error, "out_offset": error.sum(keepdims=True),
         }
 
-    def fit(self, parts: list[np.ndarray], labels: np.ndarray, share_good: float, steps: int = 900, batch: int = 32, rate: float = 0.004) -> None:
-        """Fit the weights to documents, given as chunks, by Adam; ``share_good`` corrects for a sample that favours one label."""
+    def fit(self, texts: list[bytes | None], labels: np.ndarray, share_good: float, steps: int = 900, batch: int = 32, rate: float = 0.004) -> None:
+        """Fit the weights to whole texts by Adam; ``share_good`` corrects for a sample that favours one label."""
         if not 0 < labels.mean() < 1:
             self.shift = 8.0 if len(labels) and labels[0] else -8.0 if len(labels) else 0.0
             return
         draw, step = np.random.default_rng(5), 0
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         while step < steps:
-            order = draw.permutation(len(parts))
+            order = draw.permutation(len(texts))
             for at in range(0, len(order), batch):
                 chosen, step = order[at:at + batch], step + 1
-                for name, slope in self._slopes([parts[k] for k in chosen], labels[chosen]).items():
+                for name, slope in self._slopes([chunks_of(texts[k]) for k in chosen], labels[chosen]).items():
                     mean[name] += 0.1 * (slope - mean[name])
                     square[name] += 0.01 * (slope ** 2 - square[name])
                     pace = rate * max(0.02, 1 - step / steps) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-7)
@@ -125,36 +129,16 @@ class QualityNetwork:
 
 
 def fit_network(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityNetwork:
-    """Fit a network on at most ``sample`` documents of each label, the same ones each time.
-
-    Of a sampled document with over ``SAMPLED_CHUNKS`` chunks, that many are
-    used, evenly spread; scoring always reads all.
-    """
+    """Fit a network on the whole texts of at most ``sample`` documents of each label, the same ones each time."""
     counts = dict(labels.groupBy("quality").count().collect())
     chosen = [labels.filter(F.col("quality") == k).orderBy(F.xxhash64("doc_id")).limit(sample) for k in (0, 1)]
-    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(_sampled_chunks, "doc_id long, quality int, chunks binary").toArrow().sort_by("doc_id")
-    parts = [np.frombuffer(x, np.int16).reshape(-1, CHUNK) for x in rows.column("chunks").to_pylist()]
+    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "quality", "text").toArrow().sort_by("doc_id")
     network = QualityNetwork()
-    if parts:
-        network.fit(parts, rows.column("quality").to_numpy().astype(np.float32), counts.get(1, 0) / max(1, sum(counts.values())))
+    if len(rows):
+        network.fit(rows.column("text").to_pylist(), rows.column("quality").to_numpy().astype(np.float32), counts.get(1, 0) / max(1, sum(counts.values())))
     return network
 
 
-def _sampled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [chunks_of(text) for text in batch.column("text").to_pylist()]
-        spread = [x[np.linspace(0, len(x) - 1, min(len(x), SAMPLED_CHUNKS)).astype(int)].tobytes() for x in rows]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(spread, pa.binary())], names=["doc_id", "quality", "chunks"])
-
-
-def _score(batches: Iterator[pa.RecordBatch], network: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 200):
-            part = batch.slice(at, 200)
-            scores = pa.array(network.value.probabilities(part.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([part.column(0), scores], names=[batch.schema.names[0], "score"])
-
-
 def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> Broadcast:
     """A network fitted on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality) outside fold ``held_out``, ready for all tasks."""
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"))
@@ -164,10 +148,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 
 
 def add_scores(docs: DataFrame, kept: Column, network: Broadcast) -> DataFrame:
-    """The column ``kept``, of any type, of each row of ``docs`` with the ``score`` of its ``text``."""
-    rows = docs.select(kept, docs["text"].cast("binary").alias("text"))
-    schema = StructType([rows.schema[0], StructField("score", DoubleType())])
-    return rows.mapInArrow(functools.partial(_score, network=network), schema)
+    """The column ``kept``, of any type, of each row of ``docs`` with the ``score`` of its ``text``, the only thing that Python gets."""
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [network.value.probabilities(texts.slice(at, 200).to_pylist()) for at in range(0, len(texts), 200)]
+            yield pa.array(np.concatenate([*parts, np.empty(0)]))
+
+    return docs.select(kept, F.arrow_udf(score, "double")(docs["text"].cast("binary")).alias("score"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
