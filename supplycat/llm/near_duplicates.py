@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplycat.llm.components import connected_components
@@ -109,7 +109,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, patterns: list[list[in
                 for column in picks.T:
                     key = mix(key * np.uint64(31) + indexed[column])
                 keys.append(key.astype(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), pa.array(values, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "class", "values", "keys"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), pa.array(values, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "document", "n_shingles", "class", "values", "keys"])
 
 
 def _links(rows: dict[str, np.ndarray], sets: list[np.ndarray], distance: int, percent: int) -> list[tuple[int, int]]:
@@ -203,41 +203,51 @@ def _open_pairs(buckets: DataFrame, classes: DataFrame, sets: DataFrame, compone
     return sent.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(functools.partial(_compare, distance=distance, percent=percent), "a long, b long")
 
 
+def document_key(docs: DataFrame) -> Column:
+    """A hash of doc_id and text together, by which a row of ``docs`` is known."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("binary"))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles are similar to ``percent`` % or more, and group what is linked.
 
     Similarity is the size of the intersection over that of the union. A text
     with fewer words has one shingle, its whole word sequence; one without words,
     or null, has none and is linked with nothing. Returns doc_id, ``n_shingles``,
-    ``component_id`` (the smallest doc_id that links lead to, its own included)
-    and ``kept``, whether the two are equal. Repeated rows give a row each; rows
-    without a doc_id take part and are kept only if no other can stand for them.
-    An empty table gives none. Other columns are ignored.
+    ``component_id`` (the smallest doc_id that links lead to, its own included),
+    ``kept`` and ``document``, the row's ``document_key``. A document is known by
+    that key, so different texts that share a doc_id or have none are documents
+    of their own. One document of each group is kept, that with the smallest
+    doc_id; one without a doc_id only if no member has any. Repeated rows give a
+    row each, all alike. An empty table gives none. Other columns are ignored.
     """
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"), document_key(docs).alias("document"))
     patterns = index_patterns(allowed_distance(INDEXED, percent))
-    sketches = settle(texts.mapInArrow(functools.partial(_sketch, size=words, patterns=patterns), "doc_id long, n_shingles long, class long, values binary, keys array<long>"), "sketches")
+    sketches = settle(texts.mapInArrow(functools.partial(_sketch, size=words, patterns=patterns), "doc_id long, document long, n_shingles long, class long, values binary, keys array<long>"), "sketches")
     worded = sketches.filter("n_shingles > 0")
-    classes = settle(worded.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values"), F.first("keys").alias("keys")), "classes")
+    classes = settle(worded.groupBy("class").agg(F.min("document").alias("document"), F.first("values").alias("values"), F.first("keys").alias("keys")), "classes")
 
     filed = classes.select(F.explode("keys").alias("key"), "class")
     sizes = filed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     buckets = settle(filed.join(sizes, "key"), "buckets")
 
     distance = allowed_distance(VALUES, percent, MISSED / 10)
-    members = settle(buckets.select("class").distinct().join(classes.select("class", "doc_id"), "class"), "members")
-    sets = settle(possible_members(texts, "doc_id", members).join(members, "doc_id").dropDuplicates(["class"]).select("class", "text").mapInArrow(functools.partial(_sets, size=words), "class long, found array<long>, short binary"), "sets")
+    members = settle(buckets.select("class").distinct().join(classes.select("class", "document"), "class"), "members")
+    sets = settle(possible_members(texts, "document", members).join(members, "document").dropDuplicates(["class"]).select("class", "text").mapInArrow(functools.partial(_sets, size=words), "class long, found array<long>, short binary"), "sets")
 
     links = settle(_confirmed(_star_pairs(buckets), sets, percent), "confirmed")
     components = connected_components(links)
     more = settle(_confirmed(_open_pairs(buckets, classes, sets, components, distance, percent), sets, percent), "confirmed")
     components = connected_components(links.union(more))
 
-    joined = worded.select("doc_id", "class").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = joined.select("class", "component").distinct().join(smallest, "component").select("class", "component_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sketches.join(of_class, "class", "left").select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
+    joined = worded.select("doc_id", "document", "class").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document"))
+    smallest = joined.groupBy("component").agg(first.alias("first"))
+    of_class = joined.select("class", "component").distinct().join(smallest, "component").select("class", "first")
+    linked = F.col("n_shingles") > 0
+    return sketches.join(of_class, "class", "left").select(
+        "doc_id", "n_shingles", F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~linked | (F.col("document") == F.col("first.document"))).alias("kept"), "document")
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
