@@ -123,7 +123,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     documents of their own; rows equal in both count as one and stay alike. A
     column ``removed_lines`` that ``docs`` already has is replaced.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     joined = rows.join(repeated_windows(rows), "document", "left")
     affected = F.when(F.col("firsts").isNotNull(), F.col("text").cast("binary"))  # other texts aren't sent to Python
     cut = joined.withColumn("cut", F.arrow_udf(_cut, "text binary, lines int")(affected, "firsts"))

@@ -9,7 +9,7 @@ The best earlier cut for each position comes from a monotone queue over the
 positions that one window can reach. Windows whose length is a power of two
 need no padding, so those transitions cost only a small fee.
 
-Partitions are packed on their own, in runs of about a million tokens; what
+Partitions are packed on their own, in runs of about 260,000 tokens; what
 the last window of a run holds moves on to the next run, and the remainder of
 the last run is split into powers of two. There is no shuffle, and a lost task
 repeats with the same result.
@@ -27,9 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycat.llm.token_cache import WordTokens
+from supplycat.llm.token_cache import word_tokens
 
-RUN_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 18
 SENTENCE_PENALTY = 4
 BROKEN_SENTENCE_PENALTY = 64
 SHORT_WINDOW_FEE = 8
@@ -100,23 +100,24 @@ class _Stream:
             if self.tokens >= RUN_TOKENS:
                 yield self.flush(last=False)
 
-    def _cut_positions(self, ids: np.ndarray, part_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _cut_positions(self, ids: np.ndarray, document_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sentence = np.flatnonzero(self.sentence_end[ids]) + 1
-        ends = np.union1d(sentence, part_ends)
+        ends = np.union1d(sentence, np.append(document_ends, len(ids)))
         gaps = np.diff(ends, prepend=0)
         step = self.length // 8
         forced = [np.arange(ends[k] - gaps[k] + step, ends[k], step) for k in np.flatnonzero(gaps > self.length)]
         every = np.union1d(ends, np.concatenate(forced)) if forced else ends
         penalties = np.full(len(every), BROKEN_SENTENCE_PENALTY)
         penalties[np.searchsorted(every, sentence)] = SENTENCE_PENALTY
-        penalties[np.searchsorted(every, part_ends)] = 0
+        penalties[np.searchsorted(every, document_ends)] = 0
         return every, penalties
 
     def flush(self, last: bool) -> pa.RecordBatch:
         """Pack what waits. Unless it is the ``last`` run, the final window stays for the next one."""
         ids = np.concatenate([p[3] for p in self.parts])
         part_ends = np.cumsum([len(p[3]) for p in self.parts])
-        cuts = choose_cuts(*self._cut_positions(ids, part_ends), self.length)
+        whole = [start + len(own) == total for _, start, total, own in self.parts]  # a very long document waits in several parts
+        cuts = choose_cuts(*self._cut_positions(ids, part_ends[whole]), self.length)
         if last:
             start = cuts[-2] if len(cuts) > 1 else 0
             if len(ids) - start < self.length:
@@ -150,7 +151,7 @@ class _Stream:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    words = WordTokens(tokenizer_file)
+    words = word_tokens(tokenizer_file)
     stream = _Stream(length, words.sentence_ends(), TaskContext.get().partitionId() << 32)
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from supplycat.llm.words import as_bytes, windows, word_hashes, word_spans
 from supplycat.session import settle
@@ -53,11 +52,10 @@ def count_text(text: bytes | None) -> list[int]:
     ]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [count_text(text.as_py()) for text in batch.column(1)]
-        counts = np.array(rows, np.int64).reshape(-1, len(COUNTS))
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(counts[:, k]) for k in range(len(COUNTS)))], names=[batch.schema.names[0], *COUNTS])
+def _count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        counts = np.array([count_text(text.as_py()) for text in texts], np.int64).reshape(-1, len(COUNTS))
+        yield pa.StructArray.from_arrays([pa.array(counts[:, k]) for k in range(len(COUNTS))], COUNTS)
 
 
 def votes() -> dict[str, Column]:
@@ -103,9 +101,10 @@ def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def add_counts(docs: DataFrame, kept: Column) -> DataFrame:
-    """The column ``kept``, of any type, of each row of ``docs`` with the ``COUNTS`` of its ``text``."""
-    rows = docs.select(kept, docs["text"].cast("binary").alias("text"))
-    return rows.mapInArrow(_count, StructType([rows.schema[0], *(StructField(name, LongType()) for name in COUNTS)]))
+    """The column ``kept``, of any type, of each row of ``docs`` with the ``COUNTS`` of its ``text``, the only thing that Python gets."""
+    count = F.arrow_udf(_count, ", ".join(f"{name} long" for name in COUNTS))
+    rows = docs.select(kept, count(docs["text"].cast("binary")).alias("text_counts"))
+    return rows.select(rows.columns[0], "text_counts.*")
 
 
 def good_probability(counted: DataFrame) -> Column:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import functools
 import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_WORDS = 900_000
+MOST_WORDS = 100_000
 LONGEST_WORD = 64
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The encoder of this process; the tasks that a worker runs one after the other share its memory."""
+    return WordTokens(tokenizer_file)
+
+
 class WordTokens:
     """Encodes texts with a tokenizer that folds case and never joins characters across white space.
 
     Each distinct word is encoded once and remembered as little-endian unsigned
-    32-bit integers; the new words of a text are encoded together. The memory is
-    emptied once it holds ``MOST_WORDS`` words, and a text with a word of more
-    than ``LONGEST_WORD`` characters leaves none of those in it.
+    32-bit integers; the new words of a text are encoded together. Once
+    ``MOST_WORDS`` words have come up, they become the older half of the memory and
+    what was the older half goes, so words in steady use stay. Those of more than
+    ``LONGEST_WORD`` characters are forgotten at once; the others take about 150
+    bytes each, 30 MB in all.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -25,6 +34,7 @@ class WordTokens:
         self.merges = self.tokenizer.model
         self.marks = {mark: np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Remember new words. Plain lower-case ones, closed by a stop or comma or not, go straight to the tokenizer's merges."""
@@ -53,14 +63,16 @@ class WordTokens:
         words = text.replace("\n", " ").split(" ")
         known = self.known
         if new := set(words).difference(known):
-            self._learn(list(new))
+            older = self.older
+            known.update({word: older[word] for word in new if word in older})
+            if unknown := list(new.difference(known)):
+                self._learn(unknown)
         ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del known[word]
         if len(known) > MOST_WORDS:
-            self.known = {"": b""}
-        else:
-            for word in new:
-                if len(word) > LONGEST_WORD:
-                    del known[word]
+            self.known, self.older = {"": b""}, known
         return ids
 
     def sentence_ends(self) -> np.ndarray:
