@@ -31,16 +31,21 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages seen before; those of which nothing is left go, and ``n_chars`` follows the text."""
-    cut = line_windows.remove_repeated_lines(docs)
+    """Documents without passages seen before; those of which nothing is left go, and ``n_chars``, if there, follows the text."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    cut = line_windows.remove_repeated_lines(docs.select("doc_id", "text", others))
     left = cut.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    own = {c: F.col("others").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in own:
+        own["n_chars"] = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(own["n_chars"])
+    return left.select(*(own[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % or more of its five-word runs; of repeated rows, one."""
-    kept = near_duplicates.group_near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates.group_near_duplicates(docs).filter("kept").select("document").distinct()
+    rows = docs.select(near_duplicates.document_key(docs).alias("document"), F.struct("*").alias("row"))
+    return rows.join(kept, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
