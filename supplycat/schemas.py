@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve supply-catalog tables.
+"""Declared schemas of the twelve supply-catalog tables and of those kept beside them.
 
 Keys are pairs ``(x_id, x_idb)``: ``x_id`` is the row's id and ``x_idb`` the
 source database (tenant) it came from. Ids are 64-bit, tenants 32-bit.
@@ -70,8 +70,19 @@ TABLES: dict[str, StructType] = {
     "sub_acct": _schema(("sub_acct_id", ID), ("sub_acct_idb", IDB), ("acct_fmt", TEXT)),
 }
 
+# The tables that the catalogs and reports are built from.
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+TABLES |= {
+    "sloc_item_log": _schema(
+        ("log_id", ID), ("loc_id", ID), ("loc_idb", IDB), ("item_id", ID), ("item_idb", IDB),
+        ("field", TEXT), ("old_val", TEXT), ("new_val", TEXT), ("chg_ts", TimestampType()),
+    ),
+    "code_table": _schema(("type_cd", TEXT), ("name", TEXT)),
+    "db_id": _schema(("db_id", IDB)),
+    "contract": _schema(("contract_id", ID), ("contract_idb", IDB), ("contract_no", TEXT)),
+}
+
 # Columns of a stock row, in table order.
 STOCK_COLUMNS: tuple[str, ...] = tuple(f.name for f in TABLES["sloc_item"].fields)
 

@@ -31,15 +31,15 @@ def label_columns(df: DataFrame, labels: list[str]) -> DataFrame:
     return df.toDF(*labels)
 
 
-def write_billing_extract(df: DataFrame, root: str, run_date: dt.date | str, prefix: str = "billing_extract_") -> dict:
+def write_billing_extract(df: DataFrame, root: str, run_date: dt.date | str, prefix: str = "billing_extract_", suffix: str = "") -> dict:
     """Write the cleaned billing extract with display headers as all-text CSV parts.
 
     Each part holds at most ``SHEET_ROWS`` data rows plus its header; an empty
     extract still yields a header-only file. The folder is named by run
-    date and an existing one is never replaced. Returns the path and the
+    date, then ``suffix``, and an existing one is never replaced. Returns the path and the
     number of rows written.
     """
-    path = f"{root.rstrip('/')}/{prefix}{stamp(run_date)}"
+    path = f"{root.rstrip('/')}/{prefix}{stamp(run_date)}{suffix}"
     labels = [label for _, label in BILLING_FIELDS]
     obs = Observation("billing_extract")
     out = label_columns(df.select(*[name for name, _ in BILLING_FIELDS]), labels).observe(
@@ -88,14 +88,14 @@ def write_feed(df: DataFrame, *paths: str) -> int:
 
 
 def publish_feed(df: DataFrame, archive_root: str, delivery_root: str, run_date: dt.date | str,
-                 prefix: str = "supply_feed_") -> dict:
-    """Archive the feed under the run date, deliver a copy, then mark completion.
+                 prefix: str = "supply_feed_", suffix: str = "") -> dict:
+    """Archive the feed under the run date and ``suffix``, deliver a copy, then mark completion.
 
     Neither copy overwrites an earlier run. The completion marker (a one-row
     JSON dataset with the row count) is written last; an empty feed publishes
     nothing.
     """
-    name = f"{prefix}{stamp(run_date)}"
+    name = f"{prefix}{stamp(run_date)}{suffix}"
     archive = f"{archive_root.rstrip('/')}/{name}"
     delivery = f"{delivery_root.rstrip('/')}/{name}"
     rows = write_feed(df, archive, delivery)

@@ -77,7 +77,7 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 
 class Catalog:
-    """The twelve input tables, read lazily and at most once per catalog."""
+    """The input tables, read lazily and at most once per catalog."""
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None, base: str | None = None):
         self.spark = spark

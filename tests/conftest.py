@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from supplycat.schemas import TABLE_NAMES
+from supplycat.schemas import TABLES
 from supplycat.session import local_session
 
 
@@ -35,7 +35,7 @@ def sf0001() -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
