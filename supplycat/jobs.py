@@ -20,18 +20,24 @@ from supplycat.plans import (
     item_master,
     location_catalog as loccat,
     matching,
+    monthly,
     outliers,
+    price_spans,
     quality,
     recall,
     reports,
+    rolling_items,
     sourcing,
     stock_analytics as sa,
+    stock_value,
+    vendor_names,
 )
 from supplycat.scope import DEFAULT_SCOPE
+from supplycat.sinks import history_table
 from supplycat.sources import staging
 from supplycat.sources.tables import Catalog, load_catalog
 from supplycat.sources.tables import load_tables as _load_tables
-from supplycat.streaming import incremental_report, stock_stream
+from supplycat.streaming import change_log, incremental_report, stock_stream
 
 
 def _t(spark: SparkSession, path: str) -> Catalog:
@@ -375,10 +381,55 @@ def stock_turnover(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every version of each stocked item with the span in which it held."""
-    return history.stock_history(_t(spark, path).sloc_item)
+    """Every version of each stocked item with the span in which it held, kept as a table."""
+    return history_table.stock_history_table(_t(spark, path).sloc_item)
 
 
 def vendor_price_spread(spark: SparkSession, path: str) -> DataFrame:
     """Spread of package prices per item and unit across vendor links."""
     return quality.vendor_price_spread(_t(spark, path))
+
+
+def monthly_run(spark: SparkSession, path: str) -> DataFrame:
+    """Both exports, the rows set aside and the run's record, which is returned."""
+    return monthly.monthly_run(_t(spark, path))
+
+
+def charge_price_elsewhere(spark: SparkSession, path: str) -> DataFrame:
+    """For each charge-price change, the price then in force at the corporation's other locations."""
+    return price_spans.charge_price_elsewhere(_t(spark, path))
+
+
+def charge_price_overlaps(spark: SparkSession, path: str) -> DataFrame:
+    """Spans in which one charge code had several prices at one location."""
+    return price_spans.charge_price_overlaps(_t(spark, path).sloc_item)
+
+
+def change_bursts(spark: SparkSession, path: str) -> DataFrame:
+    """Quick successions of setting changes at a location, from the change log as a stream."""
+    return change_log.change_bursts(spark, f"{path.rstrip('/')}/sloc_item_log.parquet")
+
+
+def corrected_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Setting changes taken back within seven days, from the change log as a stream."""
+    return change_log.corrected_changes(spark, f"{path.rstrip('/')}/sloc_item_log.parquet")
+
+
+def rolling_distinct_items(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated number of different items changed at each location over the last 30 days."""
+    return rolling_items.rolling_distinct_items(_t(spark, path).sloc_item)
+
+
+def misspelt_vendor_names(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of vendor names one or two typing errors apart."""
+    return vendor_names.misspelt_vendor_names(_t(spark, path).vend)
+
+
+def stock_value_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Stock value per tenant, corporation, location and commodity."""
+    return stock_value.stock_value_rollup(_t(spark, path))
+
+
+def contract_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Stock value per corporation, vendor group and contract."""
+    return stock_value.contract_coverage(_t(spark, path))

@@ -24,7 +24,7 @@ from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.session import scratch_folder, settle
 from supplycat.sinks.batch_table import add_batch, read_batches
 from supplycat.sources.tables import Catalog
-from supplycat.streaming.stock_stream import _run, best_versions, change_stream
+from supplycat.streaming.stock_stream import best_versions, change_stream, run_stream
 
 
 def _report_for(t: Catalog, scope: Scope, stock: DataFrame, items: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def start_incremental_report(
         add_batch(rows, f"{root}/report", batch_id, _newest_rows)
 
     writer = best.writeStream.outputMode("update").foreachBatch(apply)
-    return _run(writer, f"{root}/checkpoint", once)
+    return run_stream(writer, f"{root}/checkpoint", once)
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:

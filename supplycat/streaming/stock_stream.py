@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from supplycat.operators.stock import latest_versions, utc_date, version_order_columns
 from supplycat.schemas import STOCK_COLUMNS, STOCK_KEY, TABLES
@@ -27,9 +28,9 @@ from supplycat.session import scratch_folder, settle
 from supplycat.sinks.batch_table import add_batch, next_batch, read_batches
 
 
-def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the stock change extract from a folder of parquet files, or from one parquet file."""
-    reader = spark.readStream.schema(TABLES["sloc_item"])
+def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = TABLES["sloc_item"]) -> DataFrame:
+    """Stream changes, those of the stock extract by default, from a folder of parquet files or from one parquet file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +40,8 @@ def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that goes on from ``checkpoint``, either once over all that is there or until it is stopped."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -58,7 +60,7 @@ def start_stock_current(
     """Maintain the current-stock table at ``table`` from the change stream at ``source``."""
     best = best_versions(change_stream(spark, source, max_files_per_trigger))
     writer = best.writeStream.outputMode("update").foreachBatch(lambda df, n: add_batch(df, table, n, latest_versions))
-    return _run(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once)
 
 
 def read_stock_current(spark: SparkSession, table: str) -> DataFrame:
@@ -117,7 +119,7 @@ def start_daily_changes(
     writer = changes.unionByName(items).writeStream.outputMode("append").foreachBatch(
         lambda df, n: add_batch(_daily_sums(df), f"{root}/counts", n, _daily_sums)
     )
-    return _run(writer, f"{root}/checkpoint", once)
+    return run_stream(writer, f"{root}/checkpoint", once)
 
 
 def read_daily_changes(spark: SparkSession, root: str) -> DataFrame:

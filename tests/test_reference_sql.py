@@ -8,13 +8,21 @@ import pytest
 
 from supplycat import jobs
 from supplycat.operators import bins, packaging, stock
-from supplycat.plans import history, item_master, location_catalog, matching, quality, recall, reports, sourcing
+from supplycat.plans import history, item_master, location_catalog, matching, price_spans, quality, recall, reports, sourcing
 from supplycat.plans import stock_analytics as sa
+from supplycat.plans import stock_value, vendor_names
 from supplycat.sources import staging, tables
-from supplycat.streaming import incremental_report, stock_stream
+from supplycat.streaming import change_log, incremental_report, stock_stream
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "charge_price_elsewhere": (jobs.charge_price_elsewhere, price_spans.CHARGE_PRICE_ELSEWHERE_SQL),
+    "charge_price_overlaps": (jobs.charge_price_overlaps, price_spans.CHARGE_PRICE_OVERLAPS_SQL),
+    "change_bursts": (jobs.change_bursts, change_log.CHANGE_BURSTS_SQL),
+    "corrected_changes": (jobs.corrected_changes, change_log.CORRECTED_CHANGES_SQL),
+    "misspelt_vendor_names": (jobs.misspelt_vendor_names, vendor_names.MISSPELT_VENDOR_NAMES_SQL),
+    "stock_value_rollup": (jobs.stock_value_rollup, stock_value.STOCK_VALUE_ROLLUP_SQL),
+    "contract_coverage": (jobs.contract_coverage, stock_value.CONTRACT_COVERAGE_SQL),
     "stock_turnover": (jobs.stock_turnover, history.STOCK_TURNOVER_SQL),
     "stock_history": (jobs.stock_history, history.STOCK_HISTORY_SQL),
     "vendor_price_spread": (jobs.vendor_price_spread, quality.VENDOR_PRICE_SPREAD_SQL),
