@@ -148,7 +148,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     rows = usable.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"), whole_numbers(F.col("embedding"), scale).alias("vector"))
     count, asked, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
     blocks, shares, width = -(-asked // QUERIES), -(-count // VECTORS), max(width or 0, 1)
-    sample = rows.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()["vector"].combine_chunks()
+    sample = rows.select("vector").sample(min(1.0, SAMPLE / max(count, 1)), seed=0).limit(SAMPLE).toArrow()["vector"].combine_chunks()
     axes = spark.sparkContext.broadcast(turning(_matrix(sample, width)))
 
     deal = lambda salt, parts: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(max(parts, 1))).cast("int")
