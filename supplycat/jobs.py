@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplycat.operators import bins, packaging, stock
+from supplycat.operators import bins, codes, packaging, stock
 from supplycat.plans import (
     commodity_model,
     dropped,
@@ -59,7 +59,13 @@ def conform_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_tenant(spark: SparkSession, path: str) -> DataFrame:
-    return staging.resolve_tenant(staging.tenant_ids(_t(spark, path)))
+    return staging.resolve_tenant(_t(spark, path).db_id)
+
+
+def decode_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Each item's commodity and hazard codes with their names."""
+    t = _t(spark, path)
+    return codes.decode_item_codes(t.item.select("item_id", "item_idb", "comdty_cd", "hazard_cd").distinct(), t.code_table)
 
 
 def stock_current(spark: SparkSession, path: str) -> DataFrame:

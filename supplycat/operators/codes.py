@@ -27,3 +27,12 @@ def decode_item_codes(items: DataFrame, codes: DataFrame, with_prefix: bool = Tr
     """Items with their commodity and hazard names looked up in one dictionary."""
     out = decode_codes(items, codes, "comdty_cd", "comdty_name", COMMODITY_PREFIX if with_prefix else None)
     return decode_codes(out, codes, "hazard_cd", "hazard_name", HAZARD_PREFIX if with_prefix else None)
+
+
+# Reference SQL (DuckDB) for the codes of all items, used by the tests.
+DECODE_CODES_SQL = """
+SELECT i.*, c.name AS comdty_name, h.name AS hazard_name
+FROM (SELECT DISTINCT item_id, item_idb, comdty_cd, hazard_cd FROM item) i
+LEFT JOIN code_table c ON c.type_cd = i.comdty_cd AND starts_with(c.type_cd, 'CMDY10')
+LEFT JOIN code_table h ON h.type_cd = i.hazard_cd AND starts_with(h.type_cd, 'HZRD10')
+"""

@@ -32,16 +32,6 @@ BILLING_COLUMNS = (
 )
 
 
-def manufacturer_list(t: Catalog) -> DataFrame:
-    """Manufacturers of all tenants: id, name and number (unsorted; it feeds joins)."""
-    return t.mfr.select("mfr_id", F.col("name").alias("mfr_name"), "mfr_no")
-
-
-def vendor_list(t: Catalog) -> DataFrame:
-    """Vendors of all tenants: id, code and name (unsorted; it feeds joins)."""
-    return t.vend.select("vend_id", "vend_code", "name")
-
-
 def name_dimension(df: DataFrame, *columns, case_sensitive: bool = False) -> DataFrame:
     """A manufacturer or vendor list keyed by its name's match key, with the requested columns."""
     return df.select(match_key("name", case_sensitive).alias("_name_key"), *columns)

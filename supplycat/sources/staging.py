@@ -55,15 +55,6 @@ def conform(df: DataFrame, schema: StructType, legacy: bool = False) -> DataFram
     return df.select(*cols)
 
 
-def tenant_ids(t: Catalog) -> DataFrame:
-    """The source database ids found in the catalog (locations and items)."""
-    return (
-        t.loc.select(F.col("loc_idb").alias("db_id"))
-        .unionByName(t.item.select(F.col("item_idb").alias("db_id")))
-        .distinct()
-    )
-
-
 def resolve_tenant(ids: DataFrame, requested: int | None = None) -> DataFrame:
     """One row with the tenant to use: ``requested`` unless it is 0 or None, else the smallest nonzero id.
 
@@ -79,12 +70,9 @@ def resolve_tenant(ids: DataFrame, requested: int | None = None) -> DataFrame:
 
 
 def with_tenant(t: Catalog, scope: Scope) -> Scope:
-    """The scope with a tenant: its own, or the default one of the tables if it names none or 0."""
-    return scope if scope.tenant else scope.with_(tenant=resolve_tenant(tenant_ids(t)).first().tenant)
+    """The scope with a tenant: its own, or the default one of the tenant list if it names none or 0."""
+    return scope if scope.tenant else scope.with_(tenant=resolve_tenant(t.db_id).first().tenant)
 
 
 # Reference SQL (DuckDB) for the default tenant, used by the tests.
-RESOLVE_TENANT_SQL = """
-SELECT CAST(min(db_id) FILTER (WHERE db_id <> 0) AS INTEGER) AS tenant
-FROM (SELECT loc_idb AS db_id FROM loc UNION SELECT item_idb FROM item)
-"""
+RESOLVE_TENANT_SQL = "SELECT CAST(min(db_id) FILTER (WHERE db_id <> 0) AS INTEGER) AS tenant FROM db_id"

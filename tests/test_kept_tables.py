@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from supplycat.plans import monthly, rolling_items
 from supplycat.plans.dropped import dropped_stock_rows
 from supplycat.plans.history import stock_history
-from supplycat.plans.quality import invalid_charge_codes
-from supplycat.plans.reports import charge_report
+from supplycat.plans.quality import INVALID_CHARGE_CODES_SQL
+from supplycat.plans.reports import CHARGE_REPORT_SQL
 from supplycat.sinks import history_table
 from supplycat.sources.tables import SchemaMismatch, load_catalog
 from tests.conftest import assert_same_rows, duck, rows_of_spark
@@ -35,11 +35,12 @@ def test_a_second_run_of_a_date_keeps_the_first(spark, sf0001):
     counts = {(action, name): 0 for _, action, name, _, _ in first}
     for _, action, name, _, rows in first:
         counts[action, name] += rows
-    reported = charge_report(t).count()
+    rows_of = lambda sql: duck(sf0001).sql(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    reported = rows_of(CHARGE_REPORT_SQL)
     assert counts["written", "billing_extract"] == counts["written", "supply_feed"] == reported
     assert counts["quarantined", "dropped_stock_rows"] == dropped_stock_rows(t).count()
-    assert counts["quarantined", "invalid_charge_codes"] == invalid_charge_codes(t).count()
-    assert counts["read", "sloc_item"] == t.sloc_item.count()
+    assert counts["quarantined", "invalid_charge_codes"] == rows_of(INVALID_CHARGE_CODES_SQL)
+    assert counts["read", "sloc_item"] == rows_of("FROM sloc_item")
 
 
 def test_a_run_with_a_missing_column_writes_nothing(spark, sf0001):

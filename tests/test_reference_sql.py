@@ -7,7 +7,7 @@ import os
 import pytest
 
 from supplycat import jobs
-from supplycat.operators import bins, packaging, stock
+from supplycat.operators import bins, codes, packaging, stock
 from supplycat.plans import history, item_master, location_catalog, matching, price_spans, quality, recall, reports, sourcing
 from supplycat.plans import stock_analytics as sa
 from supplycat.plans import stock_value, vendor_names
@@ -16,6 +16,7 @@ from supplycat.streaming import change_log, incremental_report, stock_stream
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "decode_codes": (jobs.decode_codes, codes.DECODE_CODES_SQL),
     "charge_price_elsewhere": (jobs.charge_price_elsewhere, price_spans.CHARGE_PRICE_ELSEWHERE_SQL),
     "charge_price_overlaps": (jobs.charge_price_overlaps, price_spans.CHARGE_PRICE_OVERLAPS_SQL),
     "change_bursts": (jobs.change_bursts, change_log.CHANGE_BURSTS_SQL),

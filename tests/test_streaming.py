@@ -13,13 +13,13 @@ from supplycat.operators.stock import stock_current
 from supplycat.plans.reports import charge_report
 from supplycat.sources.tables import load_catalog
 from supplycat.sinks import batch_table
-from supplycat.streaming import incremental_report, stock_stream
+from supplycat.streaming import change_log, incremental_report, stock_stream
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
-def _split_source(folder: str, parts: int = 4) -> str:
-    """Copy the stock table into several files, in reverse row order so late rows come first."""
-    table = pq.read_table(os.path.join(folder, "sloc_item.parquet"))
+def _split_source(folder: str, parts: int = 4, name: str = "sloc_item") -> str:
+    """Copy a table, by default the stock table, into several files, in reverse row order so late rows come first."""
+    table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
     table = table.take(list(range(table.num_rows - 1, -1, -1)))
     out = tempfile.mkdtemp(prefix="run-")
     step = (table.num_rows + parts - 1) // parts
@@ -91,3 +91,14 @@ def test_loads_upsert_current_stock_and_repeats_change_nothing(spark, sf0001):
     assert sorted(os.listdir(table)) == before
     got = stock_stream.read_stock_current(spark, table)
     assert_same_rows(rows_of_spark(got), rows_of_spark(stock_current(load_catalog(spark, sf0001).sloc_item)))
+
+
+@pytest.mark.parametrize(("start", "read", "batch"), [
+    (change_log.start_change_bursts, change_log.read_change_bursts, change_log.change_bursts_batch),
+    (change_log.start_corrected_changes, change_log.read_corrected_changes, change_log.corrected_changes_batch),
+], ids=["change_bursts", "corrected_changes"])
+def test_change_log_streams_go_on_after_stops(spark, sf0001, start, read, batch):
+    root = tempfile.mkdtemp(prefix="run-")
+    _run_with_stops(lambda src: start(spark, src, root, max_files_per_trigger=1), _split_source(sf0001, name="sloc_item_log"), f"{root}/checkpoint")
+    got = read(spark, root)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(batch(load_catalog(spark, sf0001).sloc_item_log).select(*got.columns)))
