@@ -40,6 +40,9 @@ def test_a_second_run_of_a_date_keeps_the_first(spark, sf0001):
     assert counts["written", "billing_extract"] == counts["written", "supply_feed"] == reported
     assert counts["quarantined", "dropped_stock_rows"] == dropped_stock_rows(t).count()
     assert counts["quarantined", "invalid_charge_codes"] == rows_of(INVALID_CHARGE_CODES_SQL)
+    assert counts["written", "billing_extract"] > 0 and {row[0] for row in first} == {"20261201"}
+    for name in ("dropped_stock_rows", "invalid_charge_codes"):
+        assert spark.read.parquet(f"{root}/quarantine/{name}_20261201").count() == counts["quarantined", name] > 0
     assert counts["read", "sloc_item"] == rows_of("FROM sloc_item")
 
 

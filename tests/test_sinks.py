@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplycat.plans.exports import BILLING_FIELDS, FEED_FIELDS
-from supplycat.plans.monthly import run_monthly_billing
 from supplycat.sinks import writers
 
 
@@ -80,13 +79,3 @@ def test_publish_archives_delivers_and_marks(spark):
     assert os.path.exists(f"{out['marker']}/_SUCCESS")
     with pytest.raises(Exception):
         writers.publish_feed(_feed(spark, 4), f"{base}/archive", f"{base}/delivery", "2024-03-01")
-
-
-def test_monthly_run_writes_extract_and_quarantine(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="run-")
-    rec = run_monthly_billing(spark, sf0001, root, "2026-12-01").first()
-    assert rec.run_stamp == "20261201" and rec.reporting_month == "November"
-    assert rec.exported_rows > 0 and not rec.is_empty
-    assert rec.rows_read["item"] == spark.read.parquet(f"{sf0001}/item.parquet").count()
-    assert rec.invalid_charge_codes == spark.read.parquet(f"{root}/invalid_charge_codes_20261201").count() > 0
-    assert sum(rec.quarantined.values()) == spark.read.parquet(f"{root}/quarantine_20261201").count()
