@@ -35,7 +35,7 @@ def test_a_second_run_of_a_date_keeps_the_first(spark, sf0001):
     counts = {(action, name): 0 for _, action, name, _, _ in first}
     for _, action, name, _, rows in first:
         counts[action, name] += rows
-    rows_of = lambda sql: duck(sf0001).sql(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    rows_of = lambda sql: duck(sf0001).sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
     reported = rows_of(CHARGE_REPORT_SQL)
     assert counts["written", "billing_extract"] == counts["written", "supply_feed"] == reported
     assert counts["quarantined", "dropped_stock_rows"] == dropped_stock_rows(t).count()
