@@ -28,6 +28,7 @@ from supplycat.llm.words import as_bytes, windows, word_hashes, word_spans
 WINDOW = 3
 LONGEST = 12
 REACH = 4
+KNOWN = 100_000
 
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
@@ -60,8 +61,29 @@ def line_units(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[np.append(0, last[:-1] + 1)], ends[last], line[last]
 
 
+def _seen_before(found: np.ndarray, documents: list[tuple], row: np.ndarray, unit: np.ndarray, known: dict[int, tuple]) -> np.ndarray:
+    """Which windows ``found`` surely repeat one that this task has returned.
+
+    ``known`` holds the earliest place so far of windows that occur often. It only
+    saves work: what it doesn't know is compared after the shuffle.
+    """
+    distinct, counts = np.unique(found, return_counts=True)
+    often = np.union1d(distinct[counts > 1], np.fromiter(known, np.int64, len(known)))
+    seen = np.zeros(len(found), bool)
+    for k in np.flatnonzero(np.isin(found, often)).tolist():
+        window, place = int(found[k]), (*documents[row[k]], int(unit[k]))
+        if window in known and known[window] < place:
+            seen[k] = True
+        else:
+            known[window] = place
+    if len(known) > KNOWN:
+        known.clear()
+    return seen
+
+
 def _unit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each window: its document, its hash and the number of its first unit in the document."""
+    """A row for each window: its document, its hash, the number of its first unit in the document, and whether it surely is a repeat."""
+    known: dict[int, tuple] = {}
     for batch in batches:
         for at in range(0, len(batch), 100):
             part = batch.slice(at, 100)
@@ -75,8 +97,10 @@ def _unit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             unit = np.arange(len(row)) - np.searchsorted(row, row)
             whole = np.flatnonzero(row[:1 - WINDOW] == row[WINDOW - 1:])
             found = windows(word_hashes(data, starts, ends), WINDOW)[whole].astype(np.int64)
+            documents = [(doc_id is not None, doc_id, document) for doc_id, document in zip(part["doc_id"].to_pylist(), part["document"].to_pylist())]
+            seen = _seen_before(found, documents, row[whole], unit[whole], known)
             own = part.drop_columns("text").take(pa.array(row[whole]))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found), pa.array(unit[whole].astype(np.int32))], names=[*own.schema.names, "window", "first"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found), pa.array(unit[whole].astype(np.int32)), pa.array(seen)], names=[*own.schema.names, "window", "first", "seen"])
 
 
 def without_units(text: bytes, firsts: list[int]) -> tuple[bytes, int]:
@@ -107,11 +131,15 @@ def _cut(texts: pa.Array, firsts: pa.Array) -> pa.Array:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """For each ``document`` (a hash) with repeated windows, the numbers of the units at which they begin.
 
-    The first occurrence of a window, by doc_id and place, isn't a repeat.
+    The first occurrence of a window, by doc_id and place, isn't a repeat. Tasks
+    already tell most repeats of very common windows; these are spread by document,
+    so that no later task meets all occurrences of one.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "document", docs["text"].cast("binary").alias("text")).mapInArrow(_unit_windows, f"doc_id {kind}, document long, window long, first int")
-    later = found.withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy("doc_id", "document", "first"))).filter("rank > 1")
+    found = docs.select("doc_id", "document", docs["text"].cast("binary").alias("text")).mapInArrow(_unit_windows, f"doc_id {kind}, document long, window long, first int, seen boolean")
+    spread = found.withColumn("window", F.when(F.col("seen"), F.col("document")).otherwise(F.col("window")))
+    order = Window.partitionBy("seen", "window").orderBy("doc_id", "document", "first")
+    later = spread.withColumn("rank", F.rank().over(order)).filter("seen OR rank > 1")
     return later.groupBy("document").agg(F.collect_set("first").alias("firsts"))
 
 

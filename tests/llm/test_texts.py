@@ -230,8 +230,11 @@ def test_repeated_windows_match_plain_search(spark, odd_docs, no_docs):
                 gone.update(range(full[k], full[k + 2] + 1))
             seen.add(window)
         want.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
-    cut = line_windows.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert [r.text for r in cut.orderBy("doc_id").collect()] == want
+    rows = list(enumerate(texts))
+    draw.shuffle(rows)  # the first occurrence goes by doc_id, wherever the row stands
+    for parts in (1, 6):
+        cut = line_windows.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts))
+        assert [r.text for r in cut.orderBy("doc_id").collect()] == want
     odd = {r.doc_id: r for r in line_windows.remove_repeated_lines(odd_docs).collect()}
     assert odd[6].text == "" and odd[6].removed_lines == 3 and odd[5].text == TEXTS[5] and odd[None].text is None and odd[6].window == 7
     assert line_windows.remove_repeated_lines(no_docs).isEmpty()
