@@ -1,4 +1,4 @@
-"""Allow or block URLs by a list of hosts and paths of any length.
+"""Allow or block URLs by rules for sites and by a list of single URLs, both of any length.
 
 A rule names a host and the beginning of a path; it fits URLs of that host and
 all its subdomains whose path starts so, and the longest rule that fits decides.
@@ -6,6 +6,10 @@ Every URL could match the list under each ending of its host and each path
 length that the list has. A blocked Bloom filter of the list, whose size is
 fixed, drops almost all of those that aren't listed before an exact join, which
 removes the filter's false positives.
+
+URLs that no rule fits are looked up in the list of single URLs in the same two
+steps. They are compared in a canonical form, so that other spellings of a listed
+URL are found too.
 """
 
 from __future__ import annotations
@@ -32,6 +36,28 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url)))
 
 
+TRACKING = "^(utm_[^=]*|ref|gclid|fbclid|sessionid)(=|$)"
+
+
+def canonical_url(url: Column) -> Column:
+    """Host, path and query without what rarely changes the page; null without a host.
+
+    Scheme, ``www.``, the scheme's usual port, slashes at the path's end, the
+    fragment and parameters for tracking go; the other parameters are sorted.
+    """
+    host = F.regexp_replace(F.regexp_replace(host_of(url), "^www\\.", ""), ":(80|443)?$", "")
+    query = F.regexp_extract(_after_scheme(url), "^[^?#]*\\?([^#]*)", 1)
+    kept = F.array_join(F.sort_array(F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike(TRACKING))), "&")
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
+
+
+def listed_urls(urls: DataFrame, listed: DataFrame) -> DataFrame:
+    """The distinct values in ``canonical`` of ``urls`` that ``listed`` (url) holds in some spelling."""
+    entries = listed.select(canonical_url(F.col("url")).alias("canonical")).filter("canonical IS NOT NULL").distinct().withColumn("entry", F.xxhash64("canonical"))
+    asked = urls.select("canonical", F.xxhash64("canonical").alias("entry")).filter("canonical IS NOT NULL")
+    return possible_members(asked, "entry", entries).select("canonical").distinct().join(entries.select("canonical"), "canonical")
+
+
 def longest_rules(sites: DataFrame, rules: DataFrame) -> DataFrame:
     """The rule that decides for each distinct (host, path) of ``sites`` that has one.
 
@@ -58,42 +84,17 @@ def longest_rules(sites: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Judge the ``url`` of each row of ``pages`` (page_id, url) by ``rules`` (rule_host, rule_path, verdict).
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Judge the ``url`` of each row of ``pages`` (page_id, url) by ``rules`` (rule_host, rule_path, verdict) and ``blocked`` (url).
 
     Returns page_id, host, path, the deciding ``rule`` (null if none fits) and
-    the ``verdict``, ``allow`` where the list has nothing to say. A null url or
-    one without ``://`` has an empty host and path. Repeated rows give a row
-    each, an empty table none, and an empty list allows everything. Other
-    columns are ignored.
+    the ``verdict``. Where no rule fits, URLs listed in ``blocked`` are blocked and
+    all others allowed. A null url or one without ``://`` has an empty host and
+    path and is never listed. Repeated rows give a row each, an empty table none,
+    and without rules and listed URLs all are allowed. Other columns are ignored.
     """
-    sites = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    return sites.join(longest_rules(sites, rules), ["host", "path"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-
-
-SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-
-
-def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict of the site rules on each crawled page."""
-    rules = spark.createDataFrame(SITE_RULES, "rule_host string, rule_path string, verdict string")
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
-
-
-JUDGED_PAGES_SQL = """
-WITH parts AS (
-    SELECT page_id, CASE WHEN strpos(url, '://') > 0 THEN substr(url, strpos(url, '://') + 3) ELSE '' END AS rest FROM pages
-), sites AS (
-    SELECT page_id, translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path FROM parts
-), rules(rule_host, rule_path, verdict) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
-), fitting AS (
-    SELECT page_id, rule_host || rule_path AS rule, verdict,
-           row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) AS place
-    FROM sites JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
-)
-SELECT s.page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
-FROM sites s LEFT JOIN fitting f ON f.page_id = s.page_id AND place = 1
-"""
+    url = F.col("url")
+    sites = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("canonical"))
+    found = listed_urls(sites, blocked).withColumn("listed", F.lit("block"))
+    return sites.join(longest_rules(sites, rules), ["host", "path"], "left").join(found, "canonical", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("verdict", "listed", F.lit("allow")).alias("verdict"))

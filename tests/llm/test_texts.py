@@ -10,14 +10,12 @@ import random
 import re
 import tempfile
 
-import duckdb
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from supplycat.llm import fingerprints, line_windows, near_duplicates, packing, piece_encoding, quality_network, quality_votes, toxicity, url_filter, warc
-from tests.conftest import data_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORD_TOKENS, PIECES = os.path.join(TOKENIZERS, "word_bpe_49k.json"), os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -199,21 +197,38 @@ def test_fitted_scores_tell_held_out_documents_apart(spark, odd_docs, no_docs):
         assert score(no_docs, none).isEmpty()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_url_verdicts_match_sql(spark, folder):
-    path = os.path.join(data_dir(), folder)
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{path}/pages.parquet')")
-    assert sorted(map(tuple, url_filter.judged_pages(spark, path).collect()), key=str) == sorted(con.sql(url_filter.JUDGED_PAGES_SQL).fetchall(), key=str)
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def test_url_verdicts_match_plain_matching(spark):
+    draw = random.Random(12)
+    some = lambda *choices: draw.choice(choices)
+    urls = [f"{some('http', 'https')}://{some('', 'www.', 'b.')}{some('example', 'xexample')}.{some('com', 'net', 'org')}{some('', '/', '/de/', '/en/1', '/fr/2/')}{some('', '?b=1&a=2', '?utm_source=x', '?a=2&b=1#top')}" for _ in range(400)]
+    listed = [u for u in urls[:60] if "?b" in u or "/en" in u]
+
+    def canonical(url):
+        host, path, query = re.fullmatch(r"[^:]*://([^/?#]*)([^?#]*)\??([^#]*).*", url).groups()
+        return host.removeprefix("www."), path.rstrip("/"), sorted(q for q in query.split("&") if q and not q.startswith("utm_"))
+
+    known, want = [canonical(u) for u in listed], []
+    for url in urls:
+        host, path = re.fullmatch(r"[^:]*://([^/?#]*)([^?#]*).*", url).groups()
+        fitting = [(len(h + p), h + p, v) for h, p, v in SITE_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        want.append(max(fitting)[1:] if fitting else (None, "block" if canonical(url) in known else "allow"))
+    assert len(set(want)) == 6
+    rules = spark.createDataFrame(SITE_RULES, "rule_host string, rule_path string, verdict string")
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, spark.createDataFrame([(u,) for u in listed], "url string"))
+    assert [(r.rule, r.verdict) for r in judged.orderBy("page_id").collect()] == want
 
 
 def test_odd_urls(spark):
     urls = [None, "", "no scheme", "http://A.Net", "http://a.net/x?y://z", "ftp://xnet/", "http://w.example.net/en/1#f"]
-    pages = spark.createDataFrame([(k, u, 1) for k, u in enumerate(urls)], "page_id long, url string, rule int")
-    rules = spark.createDataFrame(url_filter.SITE_RULES, "rule_host string, rule_path string, verdict string")
-    found = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()]
-    assert found == [("", "", None, "allow")] * 3 + [("a.net", "", None, "allow"), ("a.net", "/x", "net/", "block"), ("xnet", "/", None, "allow"), ("w.example.net", "/en/1", "example.net/en/", "allow")]
-    assert url_filter.judge_urls(pages.limit(0), rules).isEmpty() and url_filter.judge_urls(pages, rules.limit(0)).filter("verdict = 'allow'").count() == 7
+    pages = spark.createDataFrame([(k, u, 1, "x", True) for k, u in enumerate(urls)], "page_id long, url string, rule int, canonical string, listed boolean")
+    rules = spark.createDataFrame(SITE_RULES, "rule_host string, rule_path string, verdict string")
+    found = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, pages).orderBy("page_id").collect()]
+    assert found == [("", "", None, "allow")] * 3 + [("a.net", "", None, "block"), ("a.net", "/x", "net/", "block"), ("xnet", "/", None, "block"), ("w.example.net", "/en/1", "example.net/en/", "allow")]
+    assert url_filter.judge_urls(pages.limit(0), rules, pages).isEmpty()
+    assert url_filter.judge_urls(pages, rules.limit(0), pages.limit(0)).filter("verdict = 'allow'").count() == 7
 
 
 def test_repeated_windows_match_plain_search(spark, odd_docs, no_docs):
