@@ -8,15 +8,15 @@
   key shared by many items costs one row per item; component labels spread
   by repeated min-label aggregation until nothing changes.
 * ``similar_item_descriptions``: items of one tenant and manufacturer whose
-  description word sets have Jaccard similarity of at least 0.8. Candidate
-  pairs come from a pigeonhole filter on hashed parts of the vocabulary
-  (see the function), then each candidate is verified exactly, so no pair
-  is missed and no group is expanded into all of its pairs.
+  description word sets have Jaccard similarity of at least 0.8. Items with
+  the same words are compared as one. Candidates come from a pigeonhole
+  filter on hashed parts of the vocabulary (``candidate_sets``), then each is
+  verified exactly, so no pair is missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplycat.functions.text import match_key
@@ -100,74 +100,81 @@ def description_words(descr) -> object:
     return F.array_distinct(F.filter(words, lambda w: F.length(w) > 0))
 
 
-def similar_item_descriptions(t: Catalog, num: int = 4, den: int = 5) -> DataFrame:
+def candidate_sets(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of word sets of one tenant and manufacturer, all those with Jaccard >= num/den among them.
+
+    Two sets with Jaccard >= t differ in at most ``H = floor((|x| + |y|) (1 - t)
+    / (1 + t))`` words, and their sizes satisfy ``t <= |x| / |y| <= 1 / t``. Split
+    the vocabulary by a word hash into ``P = floor(H / 2) + 1`` parts: on at least
+    one part the two sets differ in one word or none (pigeonhole). So each set
+    signs every part as a whole and with each one word left out, and sets are
+    candidates if one's whole part has a signature of the other's. While ``H`` is
+    0 or 1 there is one part, and all candidates are true pairs.
+    """
+    group = ["tenant", "mfr_id", "mfr_idb"]
+    n = F.size("words")
+    # Partner sizes m with den*m >= num*n and den*n >= num*m, and the part count each pair needs.
+    lo = F.floor((n * num + den - 1) / den)
+    hi = F.floor(n * den / num)
+    parts_for = lambda both: F.floor(F.floor(both * (den - num) / (den + num)) / 2) + 1
+    part_counts = F.array_distinct(F.transform(F.sequence(lo.cast("int"), hi.cast("int")), lambda m: parts_for(n + m)))
+    parts = (
+        sets.select(*group, "set", n.alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), F.explode(part_counts).alias("P"))
+        .withColumn("g", F.explode(F.sequence(F.lit(0).cast("long"), F.col("P") - 1)))
+        .withColumn("hashes", F.filter("hashes", lambda h: F.pmod(h, F.col("P")) == F.col("g")))
+        .withColumn("all", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h)))
+    )
+    signature = lambda words: F.xxhash64(*group, "P", "g", words).alias("sig")
+    whole = parts.select("tenant", signature(F.col("all")), F.col("set").alias("set_a"), F.col("n").alias("n_a"), "P")
+    left_out = F.explode(F.concat(F.array(F.lit(0).cast("long")), "hashes"))
+    signed = parts.withColumn("out", left_out).select(
+        "tenant", signature(F.col("all").bitwiseXOR(F.col("out"))), F.col("set").alias("set_b"), F.col("n").alias("n_b"), (F.col("out") != 0).alias("shorter")
+    )
+    return (
+        whole.join(signed, ["tenant", "sig"])
+        .where(F.col("shorter") | (F.col("set_a") < F.col("set_b")))
+        .where((F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num))
+        .where(F.col("P") == parts_for(F.col("n_a") + F.col("n_b")))
+        .select("tenant", F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"))
+        .repartition("tenant", "set_a").distinct()
+    )
+
+
+def similar_item_descriptions(t: Catalog, num: int = 4, den: int = 5, pack: int = 1000) -> DataFrame:
     """Pairs of items (same tenant and manufacturer) whose word sets have Jaccard >= num/den.
 
-    Exact, without comparing all pairs of a manufacturer. Two sets with
-    Jaccard >= t differ in at most ``H = floor((|x| + |y|) (1 - t) / (1 + t))``
-    words, and their sizes satisfy ``t <= |x| / |y| <= 1 / t``. Split the
-    vocabulary by a word hash into ``P = H + 1`` parts: the differing words
-    touch at most ``H`` parts, so the two sets agree exactly on at least one
-    part (pigeonhole). Each item emits, for every part count ``P`` its
-    size-compatible partners can need, one signature per part (the hash of
-    its words in that part); items sharing a signature are candidates, and
-    every candidate is verified exactly. Sets that share only common words
-    rarely agree on a whole part, so candidates stay close to the true pairs.
+    Exact, without comparing all pairs of a manufacturer. Items with equal
+    words are compared as one set, ``pack`` items at most, and only pairs of
+    sets that have been verified become pairs of items.
     """
+    group = ["tenant", "mfr_id", "mfr_idb"]
     items = (
         t.item.where(F.col("descr").isNotNull() & F.col("mfr_id").isNotNull() & F.col("mfr_idb").isNotNull())
         .groupBy("item_id", "item_idb")
         .agg(F.max("descr").alias("descr"), F.max("mfr_id").alias("mfr_id"), F.max("mfr_idb").alias("mfr_idb"))
-        .select("item_id", F.col("item_idb").alias("tenant"), "mfr_id", "mfr_idb", description_words("descr").alias("words"))
-        .withColumn("n", F.size("words"))
-        .where(F.col("n") > 0)
-    )
-    items = settle(items, "description_words")
-    n = F.col("n")
-    # Partner sizes m with den*m >= num*n and den*n >= num*m, and the part count each pair needs.
-    lo = F.floor((n * num + den - 1) / den)
-    hi = F.floor(n * den / num)
-    parts_for = lambda m: F.floor((n + m) * (den - num) / (den + num)) + 1
-    part_counts = F.array_distinct(F.transform(F.sequence(lo.cast("int"), hi.cast("int")), parts_for))
-    word_hash = lambda w: F.xxhash64(w)
-    sigs = (
-        items.select("item_id", "tenant", "mfr_id", "mfr_idb", "words", "n", F.explode(part_counts).alias("P"))
-        .select(
-            "item_id", "tenant", "mfr_id", "mfr_idb", "n", "P",
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(0), (F.col("P") - 1).cast("int")),
-                    lambda g: F.struct(
-                        g.alias("g"),
-                        F.xxhash64(F.array_sort(F.filter("words", lambda w: F.pmod(word_hash(w), F.col("P")) == g))).alias("sig"),
-                    ),
-                )
-            ).alias("s"),
-        )
-        .select("item_id", "tenant", "mfr_id", "mfr_idb", "n", "P", "s.g", "s.sig")
+        .select("item_id", F.col("item_idb").alias("tenant"), "mfr_id", "mfr_idb", F.array_sort(description_words("descr")).alias("words"))
+        .where(F.size("words") > 0)
     )
-    key = ["tenant", "mfr_id", "mfr_idb", "P", "g", "sig"]
-    a = sigs.select(*key, F.col("item_id").alias("item_id_a"), F.col("n").alias("n_a"))
-    b = sigs.select(*key, F.col("item_id").alias("item_id_b"), F.col("n").alias("n_b"))
-    cand = (
-        a.join(b, key)
-        .where(F.col("item_id_a") < F.col("item_id_b"))
-        .where((F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num))
-        .select("tenant", "mfr_id", "mfr_idb", "item_id_a", "item_id_b")
-        .distinct()
+    place = F.row_number().over(Window.partitionBy(*group, "words").orderBy("item_id"))
+    sets = settle(
+        items.withColumn("pack", F.floor((place - 1) / pack)).groupBy(*group, "words", "pack")
+        .agg(F.min("item_id").alias("set"), F.collect_list("item_id").alias("ids")),
+        "description_words",
     )
-    words = items.select("item_id", "tenant", "words")
-    wa = words.select(F.col("item_id").alias("item_id_a"), "tenant", F.col("words").alias("words_a"))
-    wb = words.select(F.col("item_id").alias("item_id_b"), "tenant", F.col("words").alias("words_b"))
+    side = lambda s: sets.select("tenant", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "mfr_id", "mfr_idb", "words", "ids")))
     inter = F.size(F.array_intersect("words_a", "words_b"))
     union = F.size("words_a") + F.size("words_b") - F.col("inter")
-    return (
-        cand.join(wa, ["item_id_a", "tenant"])
-        .join(wb, ["item_id_b", "tenant"])
+    across = (
+        candidate_sets(sets, num, den).join(side("a"), ["tenant", "set_a"]).join(side("b"), ["tenant", "set_b"])
+        .where("mfr_id_a = mfr_id_b AND mfr_idb_a = mfr_idb_b")
         .withColumn("inter", inter)
         .where(F.col("inter") * den >= union * num)
-        .select("tenant", "mfr_id", "item_id_a", "item_id_b", (F.col("inter") / union).alias("similarity"))
+        .select("tenant", F.col("mfr_id_a").alias("mfr_id"), "ids_a", "ids_b", (F.col("inter") / union).alias("similarity"))
     )
+    within = sets.where(F.size("ids") > 1).select("tenant", "mfr_id", F.explode("ids").alias("a"), "ids", F.lit(1.0).alias("similarity"))
+    pairs = across.select("tenant", "mfr_id", F.explode("ids_a").alias("a"), F.col("ids_b").alias("ids"), "similarity").select("tenant", "mfr_id", "a", F.explode("ids").alias("b"), "similarity")
+    pairs = pairs.union(within.select("tenant", "mfr_id", "a", F.explode("ids").alias("b"), "similarity").where("a < b"))
+    return pairs.select("tenant", "mfr_id", F.least("a", "b").alias("item_id_a"), F.greatest("a", "b").alias("item_id_b"), "similarity")
 
 
 # Reference SQL (DuckDB), used by the tests.
