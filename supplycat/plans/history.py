@@ -37,9 +37,12 @@ def charge_price_changes(stock: DataFrame) -> DataFrame:
 
 
 def _versions(stock: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    """Distinct rows of the extract, and a window that orders each pair's versions, the winner of equal times last."""
+    """Distinct rows of the extract, and a window that orders each pair's versions, the winner of equal times last.
+
+    Rows are brought together by pair before repeats are dropped, so the window needs no second shuffle.
+    """
     order = [F.col(c).asc_nulls_first() for c in version_order_columns()]
-    return stock.select(*STOCK_COLUMNS).distinct(), Window.partitionBy(*STOCK_KEY).orderBy(*order)
+    return stock.select(*STOCK_COLUMNS).repartition(*STOCK_KEY).distinct(), Window.partitionBy(*STOCK_KEY).orderBy(*order)
 
 
 def stock_turnover(stock: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supplycat.plans.history import CHARGE_PRICE_CHANGES_SQL, STOCK_HISTORY_SQL, charge_price_changes, stock_history
 from supplycat.schemas import STOCK_KEY
+from supplycat.session import settle
 from supplycat.sources.tables import Catalog
 
 ITEM = ("item_id", "item_idb")
@@ -41,21 +42,25 @@ def charge_price_overlaps(stock: DataFrame) -> DataFrame:
     """Spans in which two or more prices held for one charge code at one location, with the lowest and highest of them.
 
     A sweep over the starts and ends of prices: however long a price holds, it
-    is two events, and no prices are joined with each other. Prices are numbered
+    is two events, and no prices are joined with each other. All prices of a code
+    meet once, where codes with one price drop out. Prices are numbered
     within their code. Where one price held just before a span, the sum of the
     numbers in force is its number, which tells what the span took over.
     """
     code = ["loc_id", "loc_idb", "charge_code"]
     prices = (
         stock_history(stock).select("loc_id", "loc_idb", F.upper(F.rtrim("pat_chrg_no")).alias("charge_code"), F.col("pat_chrg_price").alias("price"), "upd_ts", "valid_to")
-        .where("charge_code != '' AND price IS NOT NULL")
+        .where("charge_code != '' AND price IS NOT NULL").repartition(*code)
     )
+    of_code = Window.partitionBy(*code)
+    prices = prices.withColumn("several", F.min("price").over(of_code) < F.max("price").over(of_code)).where("several")
     # several items may have a price at once, or in turn: count it once for as long as any has it
     steps = prices.select(*code, "price", F.explode(F.array(F.struct(F.col("upd_ts").alias("at"), F.lit(1).alias("items")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("items")))).alias("step"))
     steps = steps.where("step.at IS NOT NULL").groupBy(*code, "price", "step.at").agg(F.sum("step.items").alias("items"))
     of_price = Window.partitionBy(*code, "price").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = steps.withColumn("now", F.sum("items").over(of_price)).withColumn("turn", F.when(F.col("now") == F.col("items"), F.signum("now")).when(F.col("now") == 0, -1.0).otherwise(0.0).cast("int"))
-    numbered = held.where("turn != 0").withColumn("number", F.dense_rank().over(Window.partitionBy(*code).orderBy("price")))
+    numbered = held.where("turn != 0").select(*code, "price", "at", "turn", F.dense_rank().over(Window.partitionBy(*code).orderBy("price")).alias("number"))
+    numbered = settle(numbered, "prices_in_turn")  # read twice below
 
     began = F.when(F.col("turn") == 1, F.col("price"))
     events = numbered.groupBy(*code, "at").agg(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from supplycat import jobs
+from supplycat.plans import history
+from supplycat.sources.tables import load_catalog
 
 PLANNED = [
     "location_catalog", "item_master_summary", "charge_report", "billing_extract", "supply_feed",
@@ -47,3 +49,13 @@ def test_location_totals_pre_aggregate(spark, sf0001, name):
 def test_outliers_use_no_whole_group_median(spark, sf0001):
     plan = jobs.markup_outliers(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert "percentile(" not in plan and "median(" not in plan
+
+
+def test_stock_history_brings_the_stock_together_once(spark, sf0001):
+    plan = history.stock_history(load_catalog(spark, sf0001).sloc_item)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_price_overlaps_do_not_read_the_stock_again(spark, sf0001):
+    files = jobs.charge_price_overlaps(spark, sf0001).inputFiles()
+    assert files and not any("sloc_item" in f for f in files)
