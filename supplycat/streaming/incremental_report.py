@@ -2,10 +2,11 @@
 
 The report is a row-wise function of current stock: each stock pair's
 report rows depend only on its own current version and on the other
-(slowly changing) catalog tables. The stream keeps each pair's best version
-in its state store and, per micro-batch, recomputes the report rows of the
-pairs whose version changed; a pair without any leaves a row that says so.
-Readers keep each pair's rows from its latest batch. The item master, which
+(slowly changing) catalog tables. Changes at locations outside the report's
+scope never reach it, so they are dropped first. The stream keeps each other
+pair's best version in its state store and, per micro-batch, recomputes the
+report rows of the pairs whose version changed; a pair without any leaves a row
+that says so. Readers keep each pair's rows from its latest batch. The item master, which
 every batch needs, is written once per run instead of being rebuilt per batch.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplycat.operators.filters import location_filter, where_all
 from supplycat.operators.stock import STOCK_CURRENT_SQL
 from supplycat.plans.item_master import item_master_summary
 from supplycat.plans.reports import FULL_COLUMNS, report_rows, report_sql
@@ -23,6 +25,7 @@ from supplycat.schemas import STOCK_KEY
 from supplycat.scope import DEFAULT_SCOPE, Scope
 from supplycat.session import scratch_folder, settle
 from supplycat.sinks.batch_table import add_batch, read_batches
+from supplycat.sources.staging import with_tenant
 from supplycat.sources.tables import Catalog
 from supplycat.streaming.stock_stream import best_versions, change_stream, run_stream
 
@@ -41,8 +44,10 @@ def start_incremental_report(
     max_files_per_trigger: int | None = None,
 ):
     """Maintain the charge report under ``root/report`` from the stock change stream."""
+    scope = with_tenant(t, scope)
     items = settle(item_master_summary(t, scope), "item_master")
-    best = best_versions(change_stream(spark, source, max_files_per_trigger))
+    changes = where_all(change_stream(spark, source, max_files_per_trigger), location_filter(scope.loc_ids, scope.tenant))
+    best = best_versions(changes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = settle(batch, "changed_stock")  # the joins below read it several times

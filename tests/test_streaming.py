@@ -11,6 +11,7 @@ import pytest
 
 from supplycat.operators.stock import stock_current
 from supplycat.plans.reports import charge_report
+from supplycat.scope import DEFAULT_SCOPE
 from supplycat.sources.tables import load_catalog
 from supplycat.sinks import batch_table
 from supplycat.streaming import change_log, incremental_report, stock_stream
@@ -80,6 +81,13 @@ def test_incremental_report_goes_on_after_stops(spark, sf0001):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_incremental_report_keeps_only_pairs_of_its_locations(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    incremental_report.incremental_charge_report(spark, load_catalog(spark, sf0001), f"{sf0001}/sloc_item.parquet", root)
+    kept = {(r.loc_id, r.loc_idb) for r in batch_table.read_batches(spark, f"{root}/report").select("loc_id", "loc_idb").distinct().collect()}
+    assert kept and kept <= {(loc, DEFAULT_SCOPE.tenant) for loc in DEFAULT_SCOPE.loc_ids}
+
+
 def test_loads_upsert_current_stock_and_repeats_change_nothing(spark, sf0001):
     table = tempfile.mkdtemp(prefix="run-")
     source = _split_source(sf0001)
